@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewire import tables
-from tidewire.functions.text import title_tokens, without_stop_words
+from tidewire.functions.text import title_tokens
 from tidewire.operators import similarity, sketches, stories, words
 from tidewire.plans import stories as story_jobs
 
@@ -76,4 +76,3 @@ def test_word_pairs_on_small_rows(spark):
     df = spark.createDataFrame([("war iran war ship",), ("iran ship",), ("war iran war ship",), (None,)], "title string")
     got = {(r.word1, r.word2): r["count"] for r in words.word_pair_counts(df).collect()}
     assert got == {("iran", "war"): 2, ("ship", "war"): 2, ("iran", "ship"): 3}
-    assert without_stop_words is not None
