@@ -39,8 +39,8 @@ def _repeated_words(words: Column) -> Column:
     """Number of words that lie in a window of WINDOW words found twice or more in the text."""
     def covered(windows: Column) -> Column:
         # Equal windows are neighbours once sorted; their places, sorted again, show how far each adds words.
-        by_hash = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        places = let(by_hash, lambda s: F.array_sort(F.transform(
+        by_hash = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        places = let(by_hash, lambda s: F.sort_array(F.transform(
             F.filter(s, lambda x, j: F.coalesce(F.get(s, j - 1)["h"] == x["h"], F.lit(False))
                      | F.coalesce(F.get(s, j + 1)["h"] == x["h"], F.lit(False))), lambda x: x["i"])))
         return let(places, lambda p: total(F.transform(
@@ -56,7 +56,7 @@ def measure(text: Column) -> Column:
     """Counts over the whole text as a struct; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     n_symbols = (F.size(F.split(text, r"[#*$%&|<>]")) - 1).cast("long")
-    n_lower = F.length(F.regexp_replace(text, r"[^\p{Ll}]+", "")).cast("long")
+    n_lower = (F.length(text) - F.length(F.regexp_replace(text, r"\p{Ll}+", ""))).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     per_line = let(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup")))
