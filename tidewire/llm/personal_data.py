@@ -3,8 +3,10 @@ r"""Personal data and credentials in texts, found by rules and by weak supervisi
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and
 check (Luhn, number of digits, size of parts), and always count.
 
-Credentials have no such pattern. Every long run of letters and digits is a
-candidate, and three labelers vote on it, as on all other matches: its format,
+Credentials have no such pattern, and a card or phone number that stands next to
+other digits is lost to those checks. Every long run of letters and digits, and
+everything grouped like a card or phone number, is therefore a candidate, and
+three labelers vote on it, as on all other matches: its format,
 a list of words that announce private values, and the characters around it. Any
 of them may abstain. Expectation-maximisation over the counts of equal votes
 estimates how reliable each labeler is and how probable it is that a match is
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tidewire.llm.columns import let, written
 from tidewire.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "card_number", "phone_number")
 
 # The look-behinds keep a search from starting again inside a run that has failed
 # already, and possessive quantifiers from trying shorter runs; neither changes a match.
@@ -37,6 +39,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
+    "card_number": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
+    "phone_number": r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}(?![0-9])",
 }
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -44,7 +48,7 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CUES = ("password", "passwd", "token", "secret", "key", "login", "email", "mail", "phone", "tel", "call", "card", "ip")
 
 VOTERS = ("format_vote", "cue_vote", "context_vote")
-FEATURES = ("kind", "length_step", "letters", "before_char", "after_char")
+FEATURES = (*VOTERS, "kind", "length_step", "letters", "before_char", "after_char")
 
 
 def may_match(text: Column) -> Column:
@@ -80,7 +84,10 @@ def _with_votes(found: DataFrame) -> DataFrame:
     """Adds place, rule's verdict, votes (1 private, 0 not, -1 abstains) and features."""
     so_far = Window.partitionBy("row", "kind").orderBy("i")
     length = F.length("match")
-    known_format = F.col("match").rlike("^(?:[0-9a-f]{18,}|[A-Z]{4}[A-Z0-9]{16})$")
+    known_format = (F.when(F.col("kind") == "phone_number", True)
+                    .when(F.col("kind") == "card_number",
+                          F.call_function("luhn_check", F.regexp_replace("match", "[^0-9]", "")))
+                    .when(F.col("match").rlike("^(?:[0-9a-f]{18,}|[A-Z]{4}[A-Z0-9]{16})$"), True))
     cue = F.lower("before").rlike(rf"(?:^|[^a-z])(?:{'|'.join(CUES)})[^a-z0-9]*$")
     last = F.right("before", F.lit(1))
     char_class = lambda c: (F.when(c == "", "edge").when(c.rlike(r"\s"), "blank").when(c.rlike(r"\p{L}"), "letter")
@@ -91,7 +98,7 @@ def _with_votes(found: DataFrame) -> DataFrame:
         "end": F.sum(F.col("gap") + length).over(so_far), "valid": _valid(F.col("kind"), F.col("match")),
     }).withColumns({
         "start": F.col("end") - length,
-        "format_vote": vote(F.coalesce("valid", known_format), ~F.coalesce("valid", F.lit(True))),
+        "format_vote": F.coalesce(F.coalesce("valid", known_format).cast("int"), F.lit(-1)),
         "cue_vote": vote(cue, never),
         "context_vote": vote(F.col("before").rlike("[=:]\\s*[\"']?$"), F.col("before").rlike(r"[0-9]\s*[|,;]?\s*$")),
         "length_step": F.least(F.floor(length / 4), F.lit(16)).cast("string"),
@@ -100,40 +107,41 @@ def _with_votes(found: DataFrame) -> DataFrame:
         "before_char": char_class(last), "after_char": char_class(F.col("after"))})
 
 
-def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability that a match with these votes is private, by expectation-maximisation.
+def estimate(votes: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
+    """Probability that a match is private, by expectation-maximisation.
 
-    Each labeler has its own chance of every vote for private and for other
-    matches. The start is the majority of the votes; without votes it is a half.
+    Keys are a rule's verdict (None where no rule decides) and the three votes;
+    values count the matches. Verdicts stand, and anchor the rest. Each labeler has
+    its own chance of every vote for private and for other matches. The start is the
+    majority of the votes, a half without any.
     """
-    private = {v: (1 + sum(x == 1 for x in v)) / (2 + sum(x >= 0 for x in v)) for v in votes}
+    private = {v: float(v[0]) if v[0] is not None else (1 + v.count(1)) / (2 + v.count(1) + v.count(0))
+               for v in votes}
     for _ in range(rounds):
-        sums = [sum(n * (p if y else 1 - p) for (v, n), p in zip(votes.items(), private.values())) for y in (0, 1)]
-        chance = {}
-        for y in (0, 1):
-            for k in range(len(VOTERS)):
-                for x in (-1, 0, 1):
-                    n = sum(n * (private[v] if y else 1 - private[v]) for v, n in votes.items() if v[k] == x)
-                    chance[y, k, x] = (n + 0.1) / (sums[y] + 0.3)
+        share = {v: (1 - p, p) for v, p in private.items()}
+        sums = [sum(n * share[v][y] for v, n in votes.items()) for y in (0, 1)]
+        chance = {(y, k, x): (sum(n * share[v][y] for v, n in votes.items() if v[k] == x) + 0.1) / (sums[y] + 0.3)
+                  for y in (0, 1) for k in range(1, len(VOTERS) + 1) for x in (-1, 0, 1)}
         for v in votes:
-            odds = [(sums[y] + 1) * math.prod(chance[y, k, x] for k, x in enumerate(v)) for y in (0, 1)]
-            private[v] = odds[1] / (odds[0] + odds[1])
+            if v[0] is None:
+                odds = [(sums[y] + 1) * math.prod(chance[y, k, v[k]] for k in range(1, len(v))) for y in (0, 1)]
+                private[v] = odds[1] / (odds[0] + odds[1])
     return private
 
 
 def _score(found: DataFrame) -> Column | None:
     """Log odds that a match is private, as an expression over its features; None without matches."""
-    counted = found.groupBy(*VOTERS, *FEATURES).count().collect()
+    counted = found.groupBy("valid", *FEATURES).count().collect()
     if not counted:
         return None
     votes: dict = {}
     for r in counted:
-        key = tuple(r[v] for v in VOTERS)
+        key = r["valid"], *(r[v] for v in VOTERS)
         votes[key] = votes.get(key, 0) + r["count"]
     private = estimate(votes)
     sums, by_value = [0.0, 0.0], {f: {} for f in FEATURES}
     for r in counted:
-        p = private[tuple(r[v] for v in VOTERS)]
+        p = private[r["valid"], *(r[v] for v in VOTERS)]
         for y, weight in enumerate((r["count"] * (1 - p), r["count"] * p)):
             sums[y] += weight
             for f in FEATURES:
@@ -151,8 +159,13 @@ def spans(read: DataFrame) -> DataFrame:
     """(row, kind, start, end, base) of all personal data, from a table of (row, matches)."""
     found = _with_votes(read.select("row", F.inline("matches")))
     score = _score(found)
-    added = F.lit(False) if score is None else F.col("valid").isNull() & (score > 0)
-    return found.withColumn("base", F.coalesce("valid", F.lit(False))).where(F.col("base") | added).select(
+    added = F.lit(False) if score is None else F.col("valid").isNull() & (F.col("format_vote") != 0) & (score > 0)
+    chosen = found.withColumn("base", F.coalesce("valid", F.lit(False))).where(F.col("base") | added)
+    # What a rule has found needs no second span.
+    before = Window.partitionBy("row").orderBy("start", F.desc("base"), "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ruled = F.coalesce(F.max(F.when(F.col("base"), F.col("end"))).over(before), F.lit(0))
+    return chosen.withColumn("ruled", ruled).where(F.col("base") | (F.col("ruled") <= F.col("start"))).select(
         "row", "kind", "start", "end", "base")
 
 
@@ -194,7 +207,7 @@ def redact(docs: DataFrame) -> DataFrame:
     def cut(done: Column, span: Column) -> Column:
         between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
         return F.when(span["start"] >= done["at"], F.struct(
-            F.concat(done["out"], between, F.lit("["), span["kind"], F.lit("]")).alias("out"), span["end"].alias("at"))
+            F.concat(done["out"], between, F.lit("["), F.split(span["kind"], "_")[0], F.lit("]")).alias("out"), span["end"].alias("at"))
         ).otherwise(F.struct(done["out"].alias("out"), F.greatest(done["at"], span["end"]).alias("at")))
 
     done = F.aggregate(F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")),
