@@ -105,13 +105,16 @@ def count_repeated(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def read_sets(docs: DataFrame, table: np.ndarray, n: int, percent: int) -> DataFrame:
-    """For each document: size and fingerprint of its set, and the repeated n-grams of its prefix."""
+    """For each document: size and fingerprint of its set, and the repeated n-grams of its prefix.
+
+    Only sets with such n-grams can have a partner, and only they are kept (as packed hashes).
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)  # 2 ** TABLE_BITS bytes at any corpus size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = shared.value
         for batch in batches:
-            sizes, prints, prefixes = [], [], []
+            sizes, prints, prefixes, sets = [], [], [], []
             for grams in shingle_sets(batch.column(1), n):
                 size = len(grams)
                 often = times[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
@@ -119,13 +122,14 @@ def read_sets(docs: DataFrame, table: np.ndarray, n: int, percent: int) -> DataF
                 sizes.append(size)
                 prints.append(_fingerprint(grams))
                 prefixes.append(grams[prefix[often[prefix] > 0]].view(np.int64))
+                sets.append(grams.tobytes() if len(prefixes[-1]) else None)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                pa.array([p[1] for p in prints], pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "print1", "print2", "prefix"])
+                pa.array([p[1] for p in prints], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "print1", "print2", "prefix", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, print1 long, print2 long, prefix array<long>")
+        run, "doc_id long, n_shingles long, print1 long, print2 long, prefix array<long>, grams binary")
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -204,21 +208,14 @@ def group_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         "node", "component", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     tasks = tasks.select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [g.tobytes() for g in shingle_sets(batch.column(4), n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(grams, pa.binary())],
-                                             ["node", "component", "i", "j", "grams"])
-
     def link(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(g.as_py(), np.uint64) for g in group["grams"]]
         links = link_sets(group["node"].to_pylist(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    texts = tasks.join(docs.withColumnRenamed("doc_id", "node"), "node").select("node", "component", "i", "j", "text")
-    links = texts.mapInArrow(to_sets, "node long, component long, i int, j int, grams binary").groupBy(
-        "component", "i", "j").applyInArrow(link, "a long, b long")
+    sets = read.where("grams is not null").select(F.col("doc_id").alias("node"), "grams")
+    links = tasks.join(sets, "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
     equal = read.join(named.select(*same, "first"), same).where("doc_id > first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(written(links.unionByName(equal), "ngram-links"))
