@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.encoding import TextEncoder, tokenizer_json
+from tidewire.llm.encoding import tokenizer_json, worker_encoder
 
 START, END = "<|im_start|>", "<|im_end|>"
 _CONTROL = r"(?=\\*(?:\||/?s>|/?INST\]))"
@@ -122,7 +122,7 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 1024, hi
     spec = tokenizer_json(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, now, rows, held = TextEncoder(spec), None, [], 0
+        encoder, now, rows, held = worker_encoder(spec), None, [], 0
         for batch in batches:
             for conv_id, role, text in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
                 if now is None or now.conv_id != conv_id:

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+import types
+from array import array
 
 import numpy as np
 import regex
@@ -54,6 +57,8 @@ class UnitEncoder:
         return [chunk]
 
     def ids(self, unit: str) -> list[int]:
+        if unit.isalpha() and unit.isascii():
+            return [t.id for t in self.model.tokenize(unit)]
         if _PLAIN.fullmatch(unit) and "<|" not in unit:
             return [t.id for t in self.model.tokenize(unit if unit.isascii() else unit.translate(self._bytes))]
         return self.tokenizer.encode(unit, add_special_tokens=False).ids
@@ -86,7 +91,7 @@ class TextEncoder(dict):
         for unit in self.encoder.units(chunk) if chunk else ():
             ids = self._units.get(unit)
             if ids is None:
-                ids = np.array(self.encoder.ids(unit), "<u4").tobytes()
+                ids = array("I", self.encoder.ids(unit)).tobytes()
                 if len(unit) <= 64:
                     self._units[unit] = ids
             out.append(ids)
@@ -103,3 +108,12 @@ class TextEncoder(dict):
             ids = self.encoder.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, chunks(text)))
+
+
+def worker_encoder(spec: str) -> TextEncoder:
+    """The encoder of this Python worker, kept from one task to the next with the chunks it knows."""
+    kept = sys.modules.setdefault("tidewire_kept_encoders", types.ModuleType("tidewire_kept_encoders")).__dict__
+    if spec not in kept:
+        kept.clear()
+        kept[spec] = TextEncoder(spec)
+    return kept[spec]

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.encoding import TextEncoder, tokenizer_json
+from tidewire.llm.encoding import tokenizer_json, worker_encoder
 from tidewire.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -117,7 +117,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(spec), LevelPacker(capacity)
+        encoder, packer = worker_encoder(spec), LevelPacker(capacity)
         sequence = TaskContext.get().partitionId() << 33  # as monotonically_increasing_id counts
         rows, held = [], 0
 

@@ -32,7 +32,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.encoding import TextEncoder, tokenizer_json
+from tidewire.llm.encoding import tokenizer_json, worker_encoder
 from tidewire.session import work_dir
 from tidewire.tables import read_table
 
@@ -57,7 +57,7 @@ def train_dictionary(docs: DataFrame, spec: str, size: int, sample_docs: int) ->
     """
     rows = docs.select("doc_id", F.substring("text", 1, 4000).alias("text")).where(F.length("text") > 0).orderBy(
         F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs).collect()
-    encoder = TextEncoder(spec)
+    encoder = worker_encoder(spec)
     samples = [encoder.encode(r["text"]) for r in rows]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
@@ -86,7 +86,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = TextEncoder(spec)
+        encoder = worker_encoder(spec)
         level = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared) if shared else None)
         store, root = open_fs(folder)
         out, index, at, name = None, [], 0, f"part-{uuid.uuid4().hex}.tokids"

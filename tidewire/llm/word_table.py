@@ -73,6 +73,8 @@ def encode_words(docs: DataFrame, tokenizer_path: str, blocks: int | None = None
     spark = docs.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spec = tokenizer_json(tokenizer_path)
+    if not UnitEncoder(spec).separable:
+        raise ValueError(f"{tokenizer_path}: words can only be encoded alone if the tokenizer drops white space")
     dealt = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)))
 
@@ -105,28 +107,34 @@ def encode_words(docs: DataFrame, tokenizer_path: str, blocks: int | None = None
         seen = _distinct_chunks(block["text"])
         words = _word_lists(encoder, seen, n)
         unpack = zstandard.ZstdDecompressor().decompress
-        piece = encoder.tokenizer.id_to_token
-        table: dict[str, tuple[int, str, str]] = {}
+        pieces = [encoder.tokenizer.id_to_token(i) for i in range(encoder.tokenizer.get_vocab_size())]
+        numbers = list(map(str, range(len(pieces))))
+        ids_of, text_of = {}, {}  # of each word, then of each chunk; those without a token are left out
         for bucket, packed in zip(lists["bucket"].to_pylist(), lists["ids"]):
             data, own = np.frombuffer(unpack(packed.as_py()), "<u4"), words.pop(bucket)
-            counts, ids = data[:len(own)], data[len(own):].tolist()
-            for word, end, count in zip(own, np.cumsum(counts).tolist(), counts.tolist()):
-                part = ids[end - count:end]
-                table[word] = count, " ".join(map(str, part)), " ".join(map(piece, part))
-        by_chunk = {}
+            counts, ids, at = data[:len(own)].tolist(), data[len(own):].tolist(), 0
+            for word, count in zip(own, counts):
+                part = ids[at:at + count]
+                at += count
+                if count == 1:
+                    ids_of[word], text_of[word] = numbers[part[0]], pieces[part[0]]
+                elif count:
+                    ids_of[word] = " ".join([numbers[i] for i in part])
+                    text_of[word] = " ".join([pieces[i] for i in part])
+        chunk_ids, chunk_text = {}, {}
         for chunk in seen:
-            parts = [p for p in map(table.__getitem__, encoder.units(chunk)) if p[0]]
+            parts = [u for u in encoder.units(chunk) if u in ids_of]
             if parts:
-                by_chunk[chunk] = (parts[0] if len(parts) == 1 else
-                                   (sum(p[0] for p in parts), " ".join([p[1] for p in parts]),
-                                    " ".join([p[2] for p in parts])))
+                chunk_ids[chunk] = " ".join([ids_of[u] for u in parts])
+                chunk_text[chunk] = " ".join([text_of[u] for u in parts])
         finish = (lambda s: hashlib.sha256(s.encode()).hexdigest()) if hashed else (lambda s: s)
         counts, ids, texts = [], [], []
         for text in block["text"]:
-            parts = [by_chunk[c] for c in chunks(text.as_py() or "") if c in by_chunk]
-            counts.append(sum([p[0] for p in parts]))
-            ids.append(finish(" ".join([p[1] for p in parts])))
-            texts.append(finish(" ".join([p[2] for p in parts])))
+            own = [c for c in chunks(text.as_py() or "") if c in chunk_ids]
+            joined = " ".join(map(chunk_ids.__getitem__, own))
+            counts.append(joined.count(" ") + 1 if own else 0)
+            ids.append(finish(joined))
+            texts.append(finish(" ".join(map(chunk_text.__getitem__, own))))
         names = [c.split()[0] for c in (_HASHED if hashed else _ENCODED).split(", ")]
         return pa.table([block["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                          pa.array(texts, pa.string())], names=names)
