@@ -55,13 +55,18 @@ def _unit(keys: pa.Array, kind: str) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def _link(group: dict[str, np.ndarray], units: np.ndarray, block: int, blocks: Blocks, cosine: float) -> pa.Table:
+def _link(group: dict[str, np.ndarray], units: np.ndarray, both_parts: bool, block: int, blocks: Blocks,
+          cosine: float) -> pa.Table:
     """Links found in one task: for each vector its number of linked rows and one vector to reach the others by."""
-    ids, times, home, part = group["id"], group["times"], group["home"], group["part"]
+    order = np.argsort(~group["home"], kind="stable")  # those at home first
+    ids, times, home, part = (group[c][order] for c in ("id", "times", "home", "part"))
+    units = units[order]
     coords = [units @ a for a in blocks.axes]
-    own, limit = coords[block], blocks.ranges[block]
-    square = (own * own).sum(1)
-    both_parts = part.min() != part.max()
+    # One product gives the squared distances less the range: (own, |own|^2 - range, 1) x (-2 own, 1, |own|^2).
+    own, one = coords[block].astype(np.float32), np.ones((len(ids), 1), np.float32)
+    square = (own * own).sum(1, keepdims=True)
+    left = np.hstack([own, square - np.float32(blocks.ranges[block] + SLACK), one])
+    right = np.hstack([-2 * own, one, square]).T.copy()
     counts, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     def find(i: int) -> int:
@@ -70,16 +75,17 @@ def _link(group: dict[str, np.ndarray], units: np.ndarray, block: int, blocks: B
             i = root[i]
         return i
 
-    step = max(1, 8_000_000 // len(ids))
-    for lo in range(0, len(ids), step):
-        near = square[lo:lo + step, None] + square - 2 * own[lo:lo + step] @ own.T <= limit + SLACK
-        for at in range(0, near.size, 8_000_000):
-            i, j = np.divmod(np.flatnonzero(near.ravel()[at:at + 8_000_000]) + at, len(ids))
-            i += lo
+    step = max(1, 4_000_000 // len(ids))
+    for lo in range(0, int(home.sum()), step):
+        near = (left[lo:lo + step] @ right[:, lo:] <= 0).ravel()
+        for at in range(0, near.size, 4_000_000):
+            i, j = np.divmod(np.flatnonzero(near[at:at + 4_000_000]) + at, len(ids) - lo)
+            i, j = i + lo, j + lo
             # Each pair once: one of them at home here; of two at home, in order; of two parts, one from each.
             pick = home[i] & (~home[j] | (i < j)) & ((part[i] != part[j]) | (not both_parts))
-            for cut in range(0, int(pick.sum()), 100_000):
-                a, b = i[pick][cut:cut + 100_000], j[pick][cut:cut + 100_000]
+            i, j = i[pick], j[pick]
+            for cut in range(0, len(i), 100_000):
+                a, b = i[cut:cut + 100_000], j[cut:cut + 100_000]
                 apart = [((c[a] - c[b]) ** 2).sum(1) <= r for c, r in zip(coords[:block + 1], blocks.ranges)]
                 linked = apart[block] & ~np.any(apart[:block], 0) & ((units[a] * units[b]).sum(1) >= cosine)
                 a, b = a[linked], b[linked]
@@ -160,9 +166,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
                          F.greatest("part", "other").alias("j"))
 
     def link(group: pa.Table) -> pa.Table:
-        first = {c: group[c][0].as_py() for c in ("size", "block")}
+        first = {c: group[c][0].as_py() for c in ("size", "block", "i", "j")}
         columns = {c: group[c].to_numpy() for c in ("id", "times", "home", "part")}
-        return _link(columns, _unit(group["key"], kind), first["block"], blocks_of(first["size"]), cosine)
+        return _link(columns, _unit(group["key"], kind), first["i"] != first["j"], first["block"],
+                     blocks_of(first["size"]), cosine)
 
     found = written(tasks.groupBy(*place, "i", "j").applyInArrow(link, "id long, n long, to long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
