@@ -76,3 +76,9 @@ def test_word_pairs_on_small_rows(spark):
     df = spark.createDataFrame([("war iran war ship",), ("iran ship",), ("war iran war ship",), (None,)], "title string")
     got = {(r.word1, r.word2): r["count"] for r in words.word_pair_counts(df).collect()}
     assert got == {("iran", "war"): 2, ("ship", "war"): 2, ("iran", "ship"): 3}
+
+
+def test_every_headline_is_in_a_storyline(spark):
+    rows = [("s", "storm hits harbour"), ("t", "storm hits harbour town"), (None, "storm"), ("s", "42"), ("s", "")]
+    lines = similarity.storyline_clusters(spark.createDataFrame(rows, "source string, title string")).collect()
+    assert sum(r["headlines"] for r in lines) == len(rows)

@@ -117,3 +117,11 @@ def test_scan_matches_line_table(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/headline_lines.parquet")
     assert incoming.jsonl_scan(spark, sf0001).count() == jsonl.scan_rows(
         jsonl.json_files_only(lines.select("file", "line_no", "line"))).count()
+
+
+def test_what_counts_as_one_object(spark):
+    lines = {'\t{"title":"a"}\r': "record", '{"title":"a"} ': "record", "{'title':'a'}": "invalid",
+             '{"title":"a"}{"title":"b"}': "invalid", '{"title":"a"},{"title":"b"}': "invalid", "{broken}": "invalid",
+             "[1]": "invalid", "null": "invalid", "{}": "record", " \t": "blank"}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r["line"]: r["kind"] for r in jsonl.classify_lines(df).collect()} == lines

@@ -42,8 +42,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    When the session names none, as in local tests, a fresh folder is made and
-    registered, so later calls in the same session share it.
+    When a local session names none, as in tests, a fresh folder is made and
+    registered, so later calls in the same session share it. Executors on other
+    machines could not see such a folder, so on a cluster this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewire-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -37,7 +37,6 @@ LINE_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("ts", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 # ISO-8601 with microseconds and a "+00:00" offset, as written to files.
@@ -49,11 +48,14 @@ JSON_GLOB = "*.json"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add `kind` ('blank', 'invalid', 'record'), the parsed fields and `ts_text`."""
     text = F.col("line")
-    trimmed = F.trim(text)
-    parsed = F.from_json(text, LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    # Read as the only element of a list, a line with anything after its object is malformed or has two elements.
+    listed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(LINE_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     blank = ~text.rlike(r"(?U)[^\s\x{1c}-\x{1f}]")
     looks_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_record = looks_object & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
+    is_record = looks_object & F.col("_p").isNotNull()
     kind = F.when(blank | text.isNull(), "blank").when(is_record, "record").otherwise("invalid")
     out = lines.withColumn("_p", parsed).withColumn("kind", kind)
     rec = F.col("kind") == "record"
