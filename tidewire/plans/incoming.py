@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire import tables
-from tidewire.operators import counts, words
+from tidewire.operators import counts, replay, words
 from tidewire.operators.summaries import fallback_text
 from tidewire.session import work_dir
 from tidewire.sources import jsonl
@@ -80,3 +80,27 @@ def jsonl_sink(spark: SparkSession, root: str) -> DataFrame:
     jsonl.write_jsonl(h, folder)
     return jsonl.jsonl_scan(spark, folder)
 
+
+def _replayed(spark: SparkSession, root: str, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
+    lines = tables.headline_lines(spark, root).withColumnRenamed("file_mtime", "mtime")
+    return replay.replay(jsonl.json_files_only(lines), size, delay)
+
+
+def window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Headlines by minute, without those that came too late for a two-minute watermark."""
+    return replay.closed_window_counts(_replayed(spark, root)).select("window_start", "window_end", "count")
+
+
+def source_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The same by source and minute; the watermark is that of all sources together."""
+    return replay.closed_window_counts(_replayed(spark, root), "source")
+
+
+def window_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Title words by hour, without rows that came too late for a two-hour watermark."""
+    return replay.closed_window_words(_replayed(spark, root, "1 hour", "2 hours"))
+
+
+def late_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """How many headlines of each minute a two-minute watermark drops."""
+    return replay.late_counts(_replayed(spark, root))
