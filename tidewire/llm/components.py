@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.columns import written
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Adds `m`, the smallest v of each u; by a join, as Spark splits the rows of a node with very many links."""
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node of the links; a component is named by its smallest node.
 
@@ -18,13 +23,12 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     costs one round at most.
     """
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
-    around = Window.partitionBy("u")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.withColumn("m", F.least("u", F.min("v").over(around))).where("v > u").select(
-            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = large.withColumn("m", F.min("v").over(around))
+        large = _with_smallest(both).where("v > u").select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        small = _with_smallest(large)
         edges = written(small.select("v", "m").where("v > m").unionByName(small.select(F.col("u").alias("v"), "m"))
                         .distinct().select(F.col("v").alias("u"), F.col("m").alias("v")), "components")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
