@@ -41,3 +41,8 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+def test_timeline_is_in_time_order(spark, sf001, con):
+    minutes = [r["window_start"] for r in hr.timeline(spark, sf001).collect()]
+    assert minutes == sorted(minutes) and len(minutes) == hr.count_by_minute(spark, sf001).count()

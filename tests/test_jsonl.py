@@ -107,6 +107,9 @@ def test_compaction_keeps_every_record(spark):
     assert compaction.compact(spark, base, dest, target_bytes=1 << 20) == 5
     assert compaction.compact(spark, base, dest) == 0
     assert _rows(compaction.compacted_scan(spark, dest)) == _rows(jsonl.jsonl_scan(spark, base))
+    with open(os.path.join(base, "batch_9.json"), "w", encoding="utf-8") as fh:  # comes after the compaction
+        fh.write(DIRTY[0] + "\n")
+    assert _rows(compaction.current_scan(spark, base, dest)) == _rows(jsonl.jsonl_scan(spark, base))
     runs = [d for d in os.listdir(dest) if d.startswith("run-")]
     assert len(runs) == 1
     assert len([f for f in os.listdir(os.path.join(dest, runs[0], "data")) if f.endswith(".txt")]) == 1

@@ -50,6 +50,11 @@ FROM headlines WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+def timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Headlines by minute, in time order."""
+    return count_by_minute(spark, root).orderBy("window_start")
+
+
 def count_by_source_hour(spark: SparkSession, root: str) -> DataFrame:
     """Records per source and UTC hour of event time."""
     return counts.count_by_source_hour(_h(spark, root))

@@ -47,10 +47,12 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard panel recomputed from the tolerant reader's rows.
 
-    Each panel is its own aggregate over the pruned scan; nothing is cached,
-    so the job needs no memory proportional to the folder.
+    The lines are parsed once and written as a table; each panel reads the columns
+    that it needs from there.
     """
-    rows = jsonl.tolerant_rows(jsonl.json_files_only(_lines(spark, root)))
+    parsed, path = jsonl.tolerant_rows(jsonl.json_files_only(_lines(spark, root))), work_dir(spark, "dashboard")
+    parsed.write.parquet(path)
+    rows = spark.read.schema(parsed.schema).parquet(path)
     null_s, null_t, null_i, null_l = (F.lit(None).cast(t) for t in ("string", "timestamp", "int", "bigint"))
     total = counts.total_headlines(rows).select(
         F.lit("total").alias("panel"), null_s.alias("label"), null_t.alias("minute"),

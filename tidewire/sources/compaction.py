@@ -5,8 +5,8 @@ back exactly as before. Each compaction writes a new run folder holding the
 compacted files and a manifest of the source files it covers, and commits it
 with a marker written last: readers see either the old files or the whole
 compacted run, never part of it. Source files already covered by a committed
-manifest are skipped, so a rerun adds nothing. The original files are left
-where they are; `uncovered_lines` lists what a reader still needs from them.
+manifest are skipped, so a rerun adds nothing. Readers of
+`current_scan` no longer open covered files, so their owner can delete them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.sources.commits import commit_marker, committed, new_run_dir
-from tidewire.sources.jsonl import JSON_GLOB, read_lines, scan_rows
+from tidewire.sources.jsonl import JSON_GLOB, scan_lines, scan_rows
 
 COMPACT_GLOB = "*.txt"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -28,17 +28,19 @@ def covered_files(spark: SparkSession, dest: str) -> DataFrame | None:
     return spark.read.schema("file string").parquet(*[f"{r}/_manifest" for r in runs])
 
 
+def uncovered_lines(spark: SparkSession, source: str, dest: str, glob: str = JSON_GLOB) -> DataFrame:
+    """Lines of the files of `source` that no committed run covers."""
+    lines, done = scan_lines(spark, source, glob), covered_files(spark, dest)
+    return lines if done is None else lines.join(done, "file", "left_anti")
+
+
 def compact(spark: SparkSession, source: str, dest: str, glob: str = JSON_GLOB,
             target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Compact the not-yet-covered files of `source` into one new run under `dest`.
 
     Returns the number of source files compacted (0 when nothing was left).
     """
-    lines = read_lines(spark, source, glob)
-    done = covered_files(spark, dest)
-    if done is not None:
-        lines = lines.join(done, "file", "left_anti")
-    lines = lines.cache()
+    lines = uncovered_lines(spark, source, dest, glob).cache()
     try:
         stats = lines.agg(F.countDistinct("file").alias("files"),
                           F.sum(F.length("line") + 1).alias("bytes")).first()
@@ -54,20 +56,14 @@ def compact(spark: SparkSession, source: str, dest: str, glob: str = JSON_GLOB,
         lines.unpersist()
 
 
-def compacted_lines(spark: SparkSession, dest: str) -> DataFrame | None:
+def compacted_scan(spark: SparkSession, dest: str) -> DataFrame:
+    """The plain scan of all committed compacted files."""
     runs = committed(spark, dest)
     if not runs:
-        return None
-    parts = [read_lines(spark, f"{r}/data", COMPACT_GLOB) for r in runs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return spark.createDataFrame([], "source string, title string, url string, ts timestamp")
+    return scan_rows(scan_lines(spark, [f"{r}/data" for r in runs], COMPACT_GLOB))
 
 
-def compacted_scan(spark: SparkSession, dest: str) -> DataFrame:
-    """The plain scan of all committed compacted files."""
-    lines = compacted_lines(spark, dest)
-    if lines is None:
-        return spark.createDataFrame([], "source string, title string, url string, ts timestamp")
-    return scan_rows(lines)
+def current_scan(spark: SparkSession, source: str, dest: str) -> DataFrame:
+    """The plain scan of everything: compacted files, and source files that came since."""
+    return compacted_scan(spark, dest).unionByName(scan_rows(uncovered_lines(spark, source, dest)))

@@ -1,8 +1,8 @@
 """JSON Lines headline files: parsing, scanning, landing and publishing.
 
 The incoming folder holds one JSON object `{source, title, url, ts}` per line.
-Parsing works on a DataFrame of raw lines `(file, line_no, line)`, which comes
-either from a folder (`read_lines`) or from a table of lines already loaded, so
+Parsing works on a DataFrame of raw lines `(file, line)`, which comes
+either from a folder (`scan_lines`) or from a table of lines already loaded, so
 batch scans, the tolerant reader and streams share one set of rules:
 
 * a line that is empty or only white space gives nothing;
@@ -85,47 +85,31 @@ def json_files_only(lines: DataFrame, glob_suffix: str = ".json") -> DataFrame:
     return lines.where(F.col("file").endswith(glob_suffix))
 
 
-def read_lines(spark: SparkSession, path: str, glob: str = JSON_GLOB,
-               tolerant: bool = False) -> DataFrame:
-    """Raw lines `(file, line_no, line)` of the files under `path` matching `glob`.
+def scan_lines(spark: SparkSession, path: str | list[str], glob: str = JSON_GLOB, tolerant: bool = False) -> DataFrame:
+    """Raw lines `(file, line)` of the files under `path` matching `glob`; Spark splits large files.
 
-    Each file is read whole so lines can be numbered; incoming batch files are
-    small, one per poll. With `tolerant`, unreadable or vanished files and a
-    missing folder give no rows instead of an error.
+    With `tolerant`, unreadable or vanished files and a missing folder give no rows
+    instead of an error.
     """
-    reader = spark.read.option("pathGlobFilter", glob).option("wholetext", "true")
+    reader = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n")
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
     try:
-        files = reader.text(path)
+        return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     except AnalysisException:
         if not tolerant:
             raise
-        return spark.createDataFrame([], "file string, line_no bigint, line string")
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    split = files.select(F.col("_metadata.file_path").alias("file"), F.split(body, "\n").alias("ls"),
-                         F.col("value"))
-    exploded = split.where(F.col("value") != "").select(
-        "file", F.posexplode("ls").alias("pos", "line")
-    )
-    return exploded.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                           F.regexp_replace("line", r"\r$", "").alias("line"))
+        return spark.createDataFrame([], "file string, line string")
 
 
 def jsonl_scan(spark: SparkSession, path: str, glob: str = JSON_GLOB) -> DataFrame:
     """Batch read of a JSON Lines folder, an all-null row for each unreadable line."""
-    return scan_rows(read_lines(spark, path, glob))
+    return scan_rows(scan_lines(spark, path, glob))
 
 
 def jsonl_scan_tolerant(spark: SparkSession, path: str, glob: str = JSON_GLOB) -> DataFrame:
     """Read a JSON Lines folder, skipping blank and invalid lines and bad files."""
-    return tolerant_rows(read_lines(spark, path, glob, tolerant=True))
-
-
-def encode_lines(df: DataFrame) -> DataFrame:
-    """One JSON text per record (`value`), ISO-8601 times with microseconds."""
-    rec = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
-    return df.select(F.to_json(rec, {"timestampFormat": TIMESTAMP_FORMAT}).alias("value"))
+    return tolerant_rows(scan_lines(spark, path, glob, tolerant=True))
 
 
 def write_jsonl(df: DataFrame, path: str) -> bool:
