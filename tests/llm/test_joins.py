@@ -52,6 +52,12 @@ def test_ngram_groups(spark, odd_docs, no_docs, monkeypatch):
     assert ngram_join.group_similar(no_docs).count() == 0
 
 
+def test_sets_are_filtered_before_they_move(spark):
+    sets, wanted = spark.range(-500, 20_000).toDF("node"), spark.range(-500, 20_000, 100).toDF("node")
+    kept = {r["node"] for r in ngram_join._possible(sets, wanted).collect()}
+    assert set(range(-500, 20_000, 100)) <= kept and len(kept) < 300
+
+
 def test_vector_links(spark, monkeypatch):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=(6, 12))

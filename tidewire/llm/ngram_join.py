@@ -215,7 +215,7 @@ def group_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
                          "b": pa.array([b for _, b in links], pa.int64())})
 
     sets = read.where("grams is not null").select(F.col("doc_id").alias("node"), "grams")
-    links = tasks.join(sets, "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
+    links = tasks.join(_possible(sets, clusters), "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
     equal = read.join(named.select(*same, "first"), same).where("doc_id > first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(written(links.unionByName(equal), "ngram-links"))
@@ -231,5 +231,18 @@ def _named(read: DataFrame, groups: DataFrame) -> DataFrame:
         known.alias("doc_id"), "n_shingles", F.coalesce("id", known).alias("component_id"))
 
 
+def _possible(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets whose node is in `wanted`, and few others, found without a shuffle of the sets.
+
+    The nodes set bits of 2 ** 25 by their hash, which are 1024 rows of 4 kB at any corpus size.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(2 ** 25))
+    row, bit = F.shiftright(slot, 15).alias("row"), slot.bitwiseAND(F.lit(2 ** 15 - 1))
+    bits = wanted.groupBy(row).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return sets.select("*", row, bit.alias("bit")).join(F.broadcast(bits), "row").where(
+        F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(sets.columns)
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     return group_similar(read_table(spark, root, "documents"))
