@@ -71,6 +71,17 @@ def test_cutoff_limits_false_rejection():
     assert quality_rules.binomial_at_most(1, 2, 0.5) == pytest.approx(0.75)
 
 
+def test_few_labels_reject_junk(spark):
+    # Made-up documents: 120 good ones in each of two languages, and junk with symbols after every word.
+    good = "Plain words that differ from each other make up this short text number"
+    rows = [(i, f"{good} {i}", "de" if i % 2 else "fr", 1) for i in range(240)]
+    rows += [(i, f"{good} {i}".replace(" ", " $$$ "), "de" if i % 2 else "fr", None) for i in range(240, 250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = quality_rules.judge(docs.drop("quality"), docs.select("doc_id", "quality")).where("not base_failed")
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(240))
+    assert judged.count() == 250
+
+
 def test_licenses(spark, odd_docs, no_docs):
     texts = ["Released under the MIT License.", "mit der license", "CC-BY cc by", None,
              "x\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software!"]

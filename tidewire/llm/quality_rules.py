@@ -1,17 +1,19 @@
 """Quality rules whose cutoffs carry a guarantee on the good documents they reject.
 
-Each rule is a share between 0 and 1 that is high in poor text. Its cutoff is
-chosen on labelled documents, separately for each stratum (the language, say):
-from the most lenient cutoff on, stricter ones are tested in a fixed order, and
-the last one holds for which an exact binomial test shows that the share of good
-documents rejected stays under the permitted risk. Testing in a fixed order
-needs no correction for the number of cutoffs; that for the number of strata and
-rules is Bonferroni's. So with the given confidence, no stratum loses more than
-`risk` of its good documents to these rules. A stratum with too few labels to
-show this has no cutoff, and keeps its documents.
-
-Everything runs as Spark SQL functions; only counts by stratum, rule and cutoff
-(201 at most for each stratum and rule) reach the session.
+Each rule is a share between 0 and 1 that is high in poor text. The cutoffs of
+all rules tighten together, in fixed proportion, so one number sets them all. It
+is chosen on labelled documents, separately for each stratum (the language, say):
+from the most lenient cutoffs on, stricter ones are tested in a fixed order, and
+the last ones hold for which an exact binomial test shows that the share of good
+documents rejected by any rule stays under the permitted risk. Testing in a fixed
+order needs no correction for the number of cutoffs; that for the number of strata
+is Bonferroni's. So with the given confidence, no stratum loses more than `risk`
+of its good documents to these rules. A stratum with too few labels to show this
+(under 108 good ones, for four strata at the default risk) has no cutoffs, and
+keeps its documents.
+
+Everything runs as Spark SQL functions; only counts by stratum and cutoff (201 at
+most for each stratum) reach the session.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ RULES = {  # shares that are high in poor text; null where there is nothing to c
     "repeated_words": "try_divide(n_repeat_words, n_words)",
     "not_lower_case": "1 - try_divide(n_lower, word_chars)",
 }
+# The rules' cutoffs stand to each other as the limits in common use for web text:
+# 0.1 for symbols, 0.3 for repeated lines, 0.15 for repeated runs of 5 words, 0.2 for words without letters.
+PROPORTIONS = {"symbols": 1.0, "repeated_lines": 3.0, "repeated_words": 1.5, "not_lower_case": 2.0}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -85,26 +90,21 @@ def choose_cutoff(good: dict[int, int], n_good: int, risk: float, error: float)
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, risk: float = 0.04,
-                  error: float = 0.05) -> dict[str, dict[str, float]]:
-    """Cutoffs by stratum and rule, from labels (doc_id, quality: 1 good, 0 poor).
+                  error: float = 0.05) -> dict[str, float]:
+    """The joint cutoff of each stratum, from labels (doc_id, quality: 1 good, 0 poor).
 
     Documents with conflicting labels count as good; unlabelled ones are not used.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    values = F.array(*[F.struct(F.lit(r).alias("rule"), F.expr(f"cast(ceil(coalesce(rule_{r}, 0) * {STEPS}) as int)")
-                                .alias("step")) for r in RULES])
     # Documents that the fixed rules reject already are not these rules' losses.
-    counts = measured.where(~F.col("base_failed")).join(known.where("quality = 1"), "doc_id").select(
-        F.col(stratum).alias("stratum"), F.inline(values)).groupBy("stratum", "rule", "step").count().collect()
-    by_rule: dict = defaultdict(dict)
+    counts = measured.where(~F.col("base_failed")).join(known.where("quality = 1"), "doc_id").groupBy(
+        F.col(stratum).alias("stratum"), "step").count().collect()
+    by_stratum: dict = defaultdict(dict)
     for r in counts:
-        by_rule[r["stratum"], r["rule"]][r["step"]] = r["count"]
-    out: dict = defaultdict(dict)
-    for (name, rule), good in by_rule.items():
-        cutoff = choose_cutoff(good, sum(good.values()), risk / len(RULES), error / len(by_rule))
-        if cutoff is not None:
-            out[name][rule] = cutoff
-    return out
+        by_stratum[r["stratum"]][r["step"]] = r["count"]
+    cutoffs = {name: choose_cutoff(good, sum(good.values()), risk, error / len(by_stratum))
+               for name, good in by_stratum.items()}
+    return {name: cutoff for name, cutoff in cutoffs.items() if cutoff is not None}
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.04) -> DataFrame:
@@ -112,22 +112,20 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
 
     A document fails outright with under 10 words, or with over a fifth of its
     words in repeated windows; the others are kept unless a rule's value exceeds
-    the cutoff of their stratum. Null texts have no words and fail. Rows without a
+    its cutoff in their stratum. Null texts have no words and fail. Rows without a
     stratum form one of their own; repeated rows are judged alike. An empty table
     gives no rows.
     """
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                            F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                            measure(F.col("text")).alias("m")).select("doc_id", "stratum", "m.*")
-    measured = measured.withColumns({f"rule_{name}": F.expr(share) for name, share in RULES.items()})
-    measured = written(measured.withColumn(
-        "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")), "text-measures")
-    cutoffs = learn_cutoffs(measured, labels, "stratum", risk)
+    highest = F.greatest(*[F.coalesce(F.expr(share) / PROPORTIONS[name], F.lit(0.0)) for name, share in RULES.items()])
+    measured = written(measured.withColumns({
+        "step": F.ceil(highest * STEPS).cast("int"),  # the strictest joint cutoff that all rules pass
+        "base_failed": F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")}), "text-measures")
     failed = F.lit(False)
-    for name, rules in cutoffs.items():
-        above = [F.coalesce(F.col(f"rule_{r}") > cutoff, F.lit(False)) for r, cutoff in rules.items()]
-        for test in above:
-            failed = failed | ((F.col("stratum") == name) & test)
+    for name, cutoff in learn_cutoffs(measured, labels, "stratum", risk).items():
+        failed = failed | ((F.col("stratum") == name) & (F.col("step") > round(cutoff * STEPS)))
     return measured.withColumn("kept", ~F.col("base_failed") & ~failed)
 
 
