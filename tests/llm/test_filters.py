@@ -95,6 +95,18 @@ def test_licenses(spark, odd_docs, no_docs):
     assert license_scan.scan(no_docs).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    texts = ["# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software",
+             "Redistribution and use in source and binary forms, with or without\r\nmodification, are permitted"]
+    texts += ["\n".join(t.split(" ")) for t in texts]
+    # Wherever the notice starts, it lies whole within a block.
+    rows = [("mit" if i % 2 == 0 else "bsd", "word " * before + t) for i, t in enumerate(texts) for before in range(0, 70, 3)]
+    rows.append(("", texts[0].replace("\n", "\n" + "word " * 100)))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan(docs).collect()}
+    assert found == {i: label for i, (label, _) in enumerate(rows)}
+
+
 def test_personal_data(spark, odd_docs, no_docs):
     # Invented addresses, numbers and credentials.
     text = ('é a.b@mail.example, 10.0.0.255 1.2.3.256, 4111-1111-1111-1111, 4111 1111 1111 1112, +1 (555) 010-9999; '

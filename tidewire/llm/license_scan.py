@@ -2,14 +2,17 @@ r"""Finding license notices in documents.
 
 Two searches add up. Short license names are found wherever their words stand
 next to each other. Longer notices are found by an exact set-similarity join:
-a line of text matches a notice if it holds at least `threshold` of the
-notice's distinct words, in any order and with anything between.
+a block of text matches a notice if it holds at least `threshold` of the
+notice's distinct words, in any order and with anything between. Blocks are runs
+of words that go on across line breaks and overlap by half. A notice therefore
+lies whole within one however its lines are wrapped, even if as many other words
+as the longest notice has stand in between.
 
 The join orders words by how many documents of the corpus hold them, rarest
-first. A line that reaches the threshold must share one of the notice's first
+first. A block that reaches the threshold must share one of the notice's first
 few words with its own first few (prefix filter), must have enough of the
 notices' words (length filter), and must have enough of them left after the
-shared word (positional filter). The lines that remain are compared exactly.
+shared word (positional filter). The blocks that remain are compared exactly.
 
 Everything runs as Spark SQL functions. Notices are a short list given by the
 caller, so they and the counts of their words are small at any corpus size.
@@ -72,28 +75,49 @@ def _named(words: Column) -> Column:
                     lambda x: x["label"].isNotNull())
 
 
-def _vocabulary(notices) -> dict[str, int]:
-    """Words of the notices, each with its place among them."""
-    words = {w for _, text in notices for w in re.findall("[a-z0-9]+", text)}
-    return {w: i for i, w in enumerate(sorted(words))}
+def _notice_words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text)
+
+
+def _needed(words: set[str], threshold: float) -> int:
+    """How many of a notice's distinct words a block must hold."""
+    return math.ceil(threshold * len(words))
+
+
+def _vocabulary(notices) -> list[str]:
+    """Distinct words of the notices."""
+    return sorted({w for _, text in notices for w in _notice_words(text)})
+
+
+def _blocks(words: Column, length: int) -> Column:
+    """Runs of 2 * length words, each starting `length` after the one before, so any length + 1 words share one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length, F.lit(1)), F.lit(length))
+    return F.transform(starts, lambda at: F.slice(words, at, 2 * length))
 
 
 def read_documents(docs: DataFrame, notices, threshold: float) -> DataFrame:
-    """One pass over the texts: counts, places of names, and the lines that may hold a notice."""
+    """One pass over the texts: counts, places of names, and the blocks that may hold a notice."""
     vocabulary = F.array(*[F.lit(w) for w in _vocabulary(notices)])
-    fewest = min(math.ceil(threshold * len(set(re.findall("[a-z0-9]+", text)))) for _, text in notices)
     starts = F.array(*[F.lit(p.split()[0]) for p in PHRASES])
-    text = F.coalesce(F.col("text"), F.lit(""))
+    length = 2 * max(len(_notice_words(text)) for _, text in notices)
     of_notice = lambda words: F.array_intersect(words, vocabulary)
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: of_notice(words_of(line))),
-                     lambda found: F.size(found) >= fewest)
-    empty = F.array().cast("array<struct<at:bigint,label:string>>")
+
+    def enough(found: Column) -> Column:
+        """Whether these words can hold any notice."""
+        test = F.lit(False)
+        for words in (set(_notice_words(text)) for _, text in notices):
+            shared = F.array_intersect(found, F.array(*[F.lit(w) for w in sorted(words)]))
+            test = test | (F.size(shared) >= _needed(words, threshold))
+        return test
+
+    blocks = lambda words: F.filter(F.transform(_blocks(words, length), of_notice), enough)
+    no_names = F.array().cast("array<struct<at:bigint,label:string>>")
     return docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-        let(words_of(text), lambda w: let(of_notice(w), lambda found: F.struct(
+        let(words_of(F.coalesce(F.col("text"), F.lit(""))), lambda w: let(of_notice(w), lambda found: F.struct(
             F.size(w).cast("long").alias("n_words"), found.alias("found"),
-            F.when(F.arrays_overlap(w, starts), _named(w)).otherwise(empty).alias("names"),
-            F.when(F.size(found) >= fewest, lines).otherwise(F.array().cast("array<array<string>>")).alias("lines"),
+            F.when(F.arrays_overlap(w, starts), _named(w)).otherwise(no_names).alias("names"),
+            F.when(enough(found), blocks(w)).otherwise(F.array().cast("array<array<string>>")).alias("blocks"),
         ))).alias("m")).select("row", "doc_id", "m.*")
 
 
@@ -105,15 +129,15 @@ def join_notices(read: DataFrame, notices, threshold: float) -> DataFrame:
     order = {w: i for i, w in enumerate(sorted(_vocabulary(notices), key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
     for notice, (label, text) in enumerate(notices):
-        places = sorted(order[w] for w in set(re.findall("[a-z0-9]+", text)))
-        needed = math.ceil(threshold * len(places))
+        places = sorted(order[w] for w in set(_notice_words(text)))
+        needed = _needed(set(_notice_words(text)), threshold)
         for i, place in enumerate(places[:len(places) - needed + 1]):
             prefixes.append({"token": place, "notice": notice, "label": label, "needed": needed,
                              "words": places, "words_left": len(places) - i})
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    lines = read.select("row", F.posexplode("lines").alias("line", "found")).select(
-        "row", "line", F.sort_array(F.transform("found", lambda w: F.element_at(rank, w))).alias("tokens"))
-    tokens = lines.select("row", "line", "tokens", F.posexplode("tokens").alias("i", "token"))
+    blocks = read.select("row", F.explode("blocks").alias("found")).select(
+        "row", F.sort_array(F.transform("found", lambda w: F.element_at(rank, w))).alias("tokens"))
+    tokens = blocks.select("row", "tokens", F.posexplode("tokens").alias("i", "token"))
     small = F.broadcast(literal_rows(spark, [
         {**p, "words": F.array(*[F.lit(w) for w in p["words"]])} for p in prefixes]))
     size = F.size("tokens")
@@ -134,7 +158,7 @@ def scan(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> DataFrame:
     a name stands, else the best share of a notice's words. Null texts count as
     empty. Repeated rows are scanned each by itself, and an empty table gives no rows.
     """
-    read = written(read_documents(docs, notices, threshold), "license-lines")
+    read = written(read_documents(docs, notices, threshold), "license-blocks")
     found = join_notices(read, notices, threshold).groupBy("row").agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("containment"))
     names = F.array_distinct(F.transform("names", lambda x: x["label"]))
