@@ -32,7 +32,10 @@ def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    found = language_id.identify(docs, language_id.train(docs))
+    trained = language_id.train(docs)
+    if trained is None:  # no labelled documents to learn from, so any text with a letter may be in some language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, trained)
     return _only(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
 
 
