@@ -25,27 +25,47 @@ from tidewire.tables import read_table
 DUPLICATE_WORDS, DUPLICATE_PERCENT = 5, 80
 
 
-def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The documents with these ids; rows without an id are told by no verdict and stay."""
-    return docs.join(doc_ids.where("doc_id is not null").distinct(), "doc_id", "left_semi").select(
-        docs.columns).unionByName(docs.where("doc_id is null"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as a struct `doc`, with a key of its own in `row`, as ids may be missing or repeated.
+
+    Written, so that the keys are the same each time they are read.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-rows")
+
+
+def _by_row(rows: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the documents, with the row's key as doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), *[F.col("doc")[c].alias(c) for c in columns])
+
+
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose row's key is a doc_id of `keys`."""
+    return rows.join(keys.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     trained = language_id.train(docs)
     if trained is None:  # no labelled documents to learn from, so any text with a letter may be in some language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, trained)
-    return _only(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    rows = _keyed(docs)
+    found = language_id.identify(_by_row(rows, "text"), trained)
+    return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return _only(docs, quality_rules.judge(docs, read_table(spark, root, "labels")).where("kept"))
+    rows = _keyed(docs)
+    labels = read_table(spark, root, "labels").join(rows.select("row", "doc.doc_id"), "doc_id").select(
+        F.col("row").alias("doc_id"), "quality")
+    return _only(rows, quality_rules.judge(_by_row(rows, "text", "lang"), labels).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    groups = ngram_join.group_similar(docs, DUPLICATE_WORDS, DUPLICATE_PERCENT)
-    return _only(docs, groups.where("doc_id = component_id"))
+    """Of each group, the document with the smallest id stays; one without an id only if none has any."""
+    rows = _keyed(docs)
+    groups = ngram_join.group_similar(_by_row(rows, "text"), DUPLICATE_WORDS, DUPLICATE_PERCENT)
+    ids = rows.select(F.col("row").alias("doc_id"), F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"]
+    return _only(rows, groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,3 +8,14 @@ def test_unlabelled_corpus_stays(spark, sf0001):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, sf0001)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_rows_without_own_id(spark, sf0001):
+    text = "This text has more than ten different words and stands here several times over"
+    rows = [(-1, text, "en"), (-1, text, "en"), (None, text, "en"), (None, "1 2 3", "en"), (None, "Three short words", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda stage: sorted((r["doc_id"] or 0, r["text"]) for r in stage(spark, docs, sf0001).collect())
+    copies = [(-1, text), (-1, text), (0, text)]
+    assert kept(corpus_pipeline.good_quality) == copies
+    assert kept(corpus_pipeline.without_near_copies) == [(-1, text), (0, "1 2 3"), (0, "Three short words")]
+    assert kept(corpus_pipeline.known_language) == [*copies, (0, "Three short words")]
