@@ -36,3 +36,15 @@ def test_windows_read_back(spark, tokenizer_path):
         assert C.read_turns(w["text"])[0] == ("system", "be brief")
         assert w["n_tokens"] <= 150 or w["n_turns"] - w["n_repeated"] == 1
     assert C.read_back(C.format_windows(turns.where("conv_id = 9"), tokenizer_path)).count() == 0
+
+
+def test_long_system_turn_is_repeated_where_it_fits():
+    # Made-up turns as (name, tokens), for a budget of 100.
+    talk, windows = C._Conversation(1, 100, 50), []
+    for name, tokens in [("system", 60), ("a", 30), ("b", 30), ("c", 10), ("d", 50), ("e", 20)]:
+        role = "system" if name == "system" else "assistant"
+        windows += talk.add(role, name, *C.write_turn(role, name), tokens)
+    windows.append(talk.close())
+    assert [[text for _, text in C.read_turns(w["text"])] for w in windows] == [
+        ["system", "a"], ["system", "b", "c"], ["b", "c", "d"], ["system", "e"]]
+    assert [w["n_repeated"] for w in windows] == [0, 1, 2, 1]

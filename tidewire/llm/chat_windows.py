@@ -79,10 +79,11 @@ class _Conversation:
         turn = formatted, text_start if role == "assistant" else None, tokens
         if self.turns and self.tokens + tokens > self.budget:
             yield self.close()
-            head = [self.system] if self.system else []
+            repeat = self.system and (self.system[2] <= self.budget // 2 or self.system[2] + tokens <= self.budget)
+            head = [self.system] if repeat else []
             spent = tokens + sum(t[2] for t in head)
             room, keep = min(self.history, self.budget - spent), []
-            for old in reversed(self.turns[1 if self.system else 0:]):
+            for old in reversed([t for t in self.turns if t is not self.system]):
                 room -= old[2]
                 if room < 0:
                     break
@@ -90,7 +91,7 @@ class _Conversation:
             self.turns = head + keep[::-1]
             self.repeated = len(self.turns)
             self.tokens = sum(t[2] for t in self.turns)
-        elif not self.turns and role == "system" and tokens <= self.budget // 2:
+        elif not self.turns and role == "system":
             self.system = turn
         self.turns.append(turn)
         self.tokens += tokens
@@ -112,7 +113,9 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 1024, hi
     Each row is a window: its text, its turns, how many of them at its start
     repeat earlier windows, and the spans (code points) that count for the loss.
     Turns are never cut: one that exceeds `budget` alone stands in a window that
-    exceeds it too. A system turn of over half the budget is not repeated.
+    exceeds it too. A system turn of over half the budget is repeated where it fits
+    beside the next new turn, before any other turn is; a shorter one always is,
+    even if the window then exceeds the budget.
 
     Turns are ordered by `turn`, nulls first, ties by role and text; repeated
     rows are turns of their own. Null texts and roles count as empty, and rows
