@@ -1,6 +1,11 @@
 """Stages of the corpus pipeline on rows built here."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tidewire.tables import read_table
 
 
 def test_unlabelled_corpus_stays(spark, sf0001):
@@ -19,3 +24,27 @@ def test_rows_without_own_id(spark, sf0001):
     assert kept(corpus_pipeline.good_quality) == copies
     assert kept(corpus_pipeline.without_near_copies) == [(-1, text), (0, "1 2 3"), (0, "Three short words")]
     assert kept(corpus_pipeline.known_language) == [*copies, (0, "Three short words")]
+
+
+def test_gibberish_goes_and_language_stays(spark, sf001):
+    rng = random.Random(2)
+    docs = read_table(spark, sf001, "documents")
+    # Made-up text: random letters in no language.
+    junk = [(-i, "".join(rng.choice("bcdfghjklmnpqrstvwxyz ") for _ in range(400)), None) for i in range(1, 9)]
+    both = docs.select("doc_id", "text", "lang").unionByName(
+        spark.createDataFrame(junk, "doc_id long, text string, lang string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, both, sf001).select("doc_id").collect()}
+    assert kept >= {r["doc_id"] for r in docs.select("doc_id").collect()} and not kept & {i for i, _, _ in junk}
+
+
+def test_whole_pipeline(spark, sf0001, odd_docs, no_docs, monkeypatch):
+    docs = read_table(spark, sf0001, "documents")
+    odd = odd_docs.select("doc_id", "text", "lang", F.lit("s").alias("source"), "n_chars")
+    for table in (docs.unionByName(odd, True), docs.limit(0)):
+        monkeypatch.setattr(corpus_pipeline, "read_table",
+                            lambda s, root, name: table if name == "documents" else read_table(s, root, name))
+        rows = corpus_pipeline.run(spark, sf0001).collect()
+        assert bool(rows) == bool(table.count())
+    clean = read_table(spark, sf0001, "documents").where("text is not null")
+    redacted = corpus_pipeline.without_personal_data(spark, clean, sf0001)
+    assert redacted.columns == clean.columns and redacted.count() == clean.count()

@@ -54,7 +54,7 @@ def test_ngram_groups(spark, odd_docs, no_docs, monkeypatch):
 
 def test_sets_are_filtered_before_they_move(spark):
     sets, wanted = spark.range(-500, 20_000).toDF("node"), spark.range(-500, 20_000, 100).toDF("node")
-    kept = {r["node"] for r in ngram_join._possible(sets, wanted).collect()}
+    kept = {r["node"] for r in ngram_join.may_be_in(sets, "node", wanted).where("maybe").collect()}
     assert set(range(-500, 20_000, 100)) <= kept and len(kept) < 300
 
 

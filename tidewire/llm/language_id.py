@@ -12,6 +12,7 @@ task runs it once for each distinct word it meets.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +20,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.llm.encoding import chunks
 from tidewire.tables import read_table
 
 UNDETERMINED = "und"
 WORD_BYTES = 32  # longer words are read in parts of this length
+ROWS_AT_ONCE = 2000  # texts whose words a task looks up together
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -130,12 +133,13 @@ def held_out(id_col: str = "doc_id"):
 
 
 def train(docs: DataFrame, docs_per_language: int = 150, chars: int = 2000, steps: int = 500,
-          ) -> tuple[list[str], ByteGRU] | None:
+          with_noise: bool = False) -> tuple[list[str], ByteGRU] | None:
     """Learn the languages found in `lang` from at most `docs_per_language` documents each.
 
     The sample takes, for each language, the documents outside the held-out fold
     with the smallest hash of their id, and `chars` characters of each. Gives None
-    if no document is labelled.
+    if no document is labelled. `with_noise` teaches 'und' as one more language, whose
+    words are letters drawn at random, so that texts in no language can be told.
     """
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -152,25 +156,34 @@ def train(docs: DataFrame, docs_per_language: int = 150, chars: int = 2000, step
             for part in _parts(word):
                 parts.append(part)
                 labels.append(languages.index(r["lang"]))
+    if with_noise:
+        rng = random.Random(5)
+        letters = sorted({c for r in rows for c in r["text"] if c.isalpha()})
+        for part in parts[::len(languages)] if letters else ():
+            parts += _parts("".join(rng.choices(letters, k=len(part))))[:1]
+            labels.append(len(languages))
+        languages.append(UNDETERMINED)
     model = ByteGRU(len(languages))
     if parts:
         model.train({w.shape[1]: (w, y) for w, y in _by_length(parts, labels)}, steps)
     return languages, model
 
 
-def identify(docs: DataFrame, trained: tuple[list[str], ByteGRU] | None, keep: int = 400_000) -> DataFrame:
+def identify(docs: DataFrame, trained: tuple[list[str], ByteGRU] | None, keep: int = 200_000,
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score (the language's mean probability).
 
     A null text, one without a letter, or any text when nothing was learned gives
-    'und' with score 0. Repeated rows are labelled alike, null ids stay null, other
-    columns are not read. `keep` bounds the words that a task remembers.
+    'und' with score 0. Repeated rows are labelled alike, and null ids stay null.
+    Columns named in `carry` are handed on, others are not read. `keep` bounds the
+    words that a task remembers.
     """
     languages, model = trained or ([], None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         sums = np.zeros((0, len(languages) + 1), np.float32)  # of each known word: probabilities, and bytes
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts = batch.column(1).to_pylist()
             if len(known) > keep:
                 known, sums = {}, sums[:0]
@@ -206,10 +219,12 @@ def identify(docs: DataFrame, trained: tuple[list[str], ByteGRU] | None, keep: i
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([languages[b] if t[-1] else UNDETERMINED for t, b in zip(totals, best)],
                                           pa.string()),
-                pa.array(np.clip(score, 0, 1), pa.float64())], ["doc_id", "lang_pred", "score"])
+                pa.array(np.clip(score, 0, 1), pa.float64()), *batch.columns[2:]],
+                ["doc_id", "lang_pred", "score", *carry])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
+    schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    return read.mapInArrow(run, StructType(schema.fields + read.schema.fields[2:]))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -57,12 +57,11 @@ def count_repeated(docs: DataFrame, n: int) -> np.ndarray:
     slots = 2 ** TABLE_BITS // SEGMENTS
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Of a hash, the top bits are the bucket and the next 40 are kept.
+        # Of a hash, the top bits are the bucket and the next 32 are kept.
         def packed(held: list[np.ndarray]) -> pa.RecordBatch:
             grams = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
             cuts = np.searchsorted(grams, np.arange(1, SEGMENTS, dtype=np.uint64) << np.uint64(54))
-            keys = ((grams >> np.uint64(14)) & np.uint64(2 ** 40 - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)
-            parts = np.split(np.ascontiguousarray(keys[:, :5]), cuts)
+            parts = np.split((grams >> np.uint64(22)).astype("<u4"), cuts)
             return pa.RecordBatch.from_arrays(
                 [pa.array(range(SEGMENTS), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
                 ["segment", "keys"])
@@ -83,15 +82,12 @@ def count_repeated(docs: DataFrame, n: int) -> np.ndarray:
             for segment, keys in zip(batch.column(0).to_pylist(), batch.column(1)):
                 segments[segment].append(keys.as_py())
         for segment in list(segments):
-            short = np.frombuffer(b"".join(segments.pop(segment)), np.uint8).reshape(-1, 5)
-            keys = np.zeros((len(short), 8), np.uint8)
-            keys[:, :5] = short
-            keys = np.sort(keys.view("<u8").ravel())
+            keys = np.sort(np.frombuffer(b"".join(segments.pop(segment)), "<u4"))
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
             times = np.diff(np.append(first, len(keys)))
             again = times > 1
             table = np.zeros(slots, np.uint8)
-            np.maximum.at(table, (keys[first[again]] >> np.uint64(40 - (TABLE_BITS - 10))).astype(int),
+            np.maximum.at(table, (keys[first[again]] >> np.uint32(32 - (TABLE_BITS - 10))).astype(int),
                           (1 + np.log2(times[again])).astype(np.uint8))
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([table.tobytes()])],
                                              ["segment", "part"])
@@ -215,7 +211,7 @@ def group_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
                          "b": pa.array([b for _, b in links], pa.int64())})
 
     sets = read.where("grams is not null").select(F.col("doc_id").alias("node"), "grams")
-    links = tasks.join(_possible(sets, clusters), "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
+    links = tasks.join(may_be_in(sets, "node", clusters).where("maybe"), "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
     equal = read.join(named.select(*same, "first"), same).where("doc_id > first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(written(links.unionByName(equal), "ngram-links"))
@@ -231,17 +227,17 @@ def _named(read: DataFrame, groups: DataFrame) -> DataFrame:
         known.alias("doc_id"), "n_shingles", F.coalesce("id", known).alias("component_id"))
 
 
-def _possible(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sets whose node is in `wanted`, and few others, found without a shuffle of the sets.
+def may_be_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows with `maybe`, true where `key` is in `wanted` and in few other rows, without a shuffle of the rows.
 
-    The nodes set bits of 2 ** 25 by their hash, which are 1024 rows of 4 kB at any corpus size.
+    The wanted keys set bits of 2 ** 25 by their hash, which are 1024 rows of 4 kB at any corpus size.
     """
-    slot = F.pmod(F.xxhash64("node"), F.lit(2 ** 25))
-    row, bit = F.shiftright(slot, 15).alias("row"), slot.bitwiseAND(F.lit(2 ** 15 - 1))
-    bits = wanted.groupBy(row).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return sets.select("*", row, bit.alias("bit")).join(F.broadcast(bits), "row").where(
-        F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(sets.columns)
+    slot = F.pmod(F.xxhash64(key), F.lit(2 ** 25))
+    part, bit = F.shiftright(slot, 15).alias("_part"), slot.bitwiseAND(F.lit(2 ** 15 - 1))
+    bits = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright("_bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.select("*", part, bit.alias("_bit")).join(F.broadcast(bits), "_part", "left").select(
+        *rows.columns, F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False)).alias("maybe"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -107,18 +107,19 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, risk: fl
     return {name: cutoff for name, cutoff in cutoffs.items() if cutoff is not None}
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.04) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.04,
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """A row for each document with its counts, `base_failed` and the verdict `kept`.
 
     A document fails outright with under 10 words, or with over a fifth of its
     words in repeated windows; the others are kept unless a rule's value exceeds
     its cutoff in their stratum. Null texts have no words and fail. Rows without a
-    stratum form one of their own; repeated rows are judged alike. An empty table
-    gives no rows.
+    stratum form one of their own; repeated rows are judged alike. Columns named in
+    `carry` are handed on, others are not read. An empty table gives no rows.
     """
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                            F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                           measure(F.col("text")).alias("m")).select("doc_id", "stratum", "m.*")
+                           *carry, measure(F.col("text")).alias("m")).select("doc_id", "stratum", *carry, "m.*")
     highest = F.greatest(*[F.coalesce(F.expr(share) / PROPORTIONS[name], F.lit(0.0)) for name, share in RULES.items()])
     measured = written(measured.withColumns({
         "step": F.ceil(highest * STEPS).cast("int"),  # the strictest joint cutoff that all rules pass

@@ -53,8 +53,8 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
-    while at < len(texts):  # about 8 MB of text at a time
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 8_000_000)) - 1)
+    while at < len(texts):  # half a megabyte of text at a time, whose arrays take some forty times that
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 500_000)) - 1)
         part, bounds = data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         words, first = word_hashes(part, bounds[:-1]) if len(part) else (np.zeros(0, np.uint64), np.zeros(0, int))
         rows = np.searchsorted(first, bounds)
