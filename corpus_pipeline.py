@@ -25,47 +25,45 @@ from tidewire.tables import read_table
 DUPLICATE_WORDS, DUPLICATE_PERCENT = 5, 80
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document as a struct `doc`, with a key of its own in `row`, as ids may be missing or repeated.
-
-    Written, so that the keys are the same each time they are read.
-    """
-    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-rows")
-
-
-def _by_row(rows: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the documents, with the row's key as doc_id."""
-    return rows.select(F.col("row").alias("doc_id"), *[F.col("doc")[c].alias(c) for c in columns])
-
-
-def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose row's key is a doc_id of `keys`."""
-    return rows.join(keys.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+def _whole(docs: DataFrame) -> DataFrame:
+    """The documents with a copy of all their columns in `doc`, to be handed on by an operator."""
+    return docs.withColumn("doc", F.struct("*"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    trained = language_id.train(docs)
-    if trained is None:  # no labelled documents to learn from, so any text with a letter may be in some language
+    """Null texts go, and those without a letter or more like random letters than like any learned language.
+
+    Without labelled documents there is nothing to compare with, and all texts with a letter stay.
+    """
+    trained = language_id.train(docs, with_noise=True)
+    if trained is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = _keyed(docs)
-    found = language_id.identify(_by_row(rows, "text"), trained)
-    return _only(rows, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    found = language_id.identify(_whole(docs), trained, carry=("doc",))
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    rows = _keyed(docs)
-    labels = read_table(spark, root, "labels").join(rows.select("row", "doc.doc_id"), "doc_id").select(
-        F.col("row").alias("doc_id"), "quality")
-    return _only(rows, quality_rules.judge(_by_row(rows, "text", "lang"), labels).where("kept"))
+    """Null and short texts go, and those that the rules reject; repeated rows are judged alike."""
+    judged = quality_rules.judge(_whole(docs), read_table(spark, root, "labels"), carry=("doc",))
+    return judged.where("kept").select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group, the document with the smallest id stays; one without an id only if none has any."""
-    rows = _keyed(docs)
-    groups = ngram_join.group_similar(_by_row(rows, "text"), DUPLICATE_WORDS, DUPLICATE_PERCENT)
-    ids = rows.select(F.col("row").alias("doc_id"), F.col("doc.doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"]
-    return _only(rows, groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id")))
+    """Of each group, the document with the smallest id stays; one without an id only if none has any.
+
+    Repeated rows are copies of each other. Texts without a word are copies of nothing.
+    """
+    # Ids may be missing or repeated, so each row gets a key, written to be the same each time it is read.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
+    groups = ngram_join.group_similar(texts, DUPLICATE_WORDS, DUPLICATE_PERCENT).select(F.col("doc_id").alias("row"), "component_id")
+    ids = groups.join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = ids.groupBy("component_id").agg(F.min(order)["row"].alias("first"))
+    copies = written(ids.join(first, "component_id").where(F.col("row") != F.col("first")).select("row"), "near-copies")
+    # Most documents are surely no copies and stay where they are; only the others are joined.
+    marked = ngram_join.may_be_in(rows, "row", copies)
+    return marked.where("not maybe").unionByName(marked.where("maybe").join(copies, "row", "left_anti")).select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
