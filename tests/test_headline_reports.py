@@ -30,6 +30,11 @@ CASES = [
     (hr.word_cooccurrence_top, hr.WORD_COOCCURRENCE_TOP_SQL),
     (hr.distinct_stories, hr.DISTINCT_STORIES_SQL),
     (hr.title_edits, hr.TITLE_EDITS_SQL),
+    (hr.source_bursts, hr.SOURCE_BURSTS_SQL),
+    (hr.rising_words, hr.RISING_WORDS_SQL),
+    (hr.distinctive_words, hr.DISTINCTIVE_WORDS_SQL),
+    (hr.shared_headlines, hr.SHARED_HEADLINES_SQL),
+    (hr.front_page_history, hr.FRONT_PAGE_HISTORY_SQL),
 ]
 
 
@@ -44,5 +49,7 @@ def test_matches_reference_sql(spark, sf001, con, job, sql):
 
 
 def test_timeline_is_in_time_order(spark, sf001, con):
-    minutes = [r["window_start"] for r in hr.timeline(spark, sf001).collect()]
+    line = hr.timeline(spark, sf001)
+    assert line.columns == ["window_start", "count"]
+    minutes = [r["window_start"] for r in line.collect()]
     assert minutes == sorted(minutes) and len(minutes) == hr.count_by_minute(spark, sf001).count()

@@ -89,6 +89,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _STRIP, "")
 
 
+def collapse_ws(col: Column) -> Column:
+    """Remove outer Unicode white space and turn each inner run of it into one space."""
+    return F.regexp_replace(strip_ws(col), _WS_RUN, " ")
+
+
 def is_blank(col: Column) -> Column:
     """True for null or for text made only of white space; null-safe."""
     return F.coalesce(~col.rlike(r"(?U)[^\s\x{1c}-\x{1f}]"), F.lit(True))

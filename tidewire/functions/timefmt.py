@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 POLL_EPOCH = _dt.datetime(2025, 3, 3, 0, 0, 0, tzinfo=_dt.timezone.utc)
 POLL_SECONDS = 45
 
-# ISO-8601 date-time with a mandatory offset ('Z' or +hh:mm / +hhmm / +hh).
+# ISO-8601 date-time with a mandatory offset ('Z' or +hh:mm / +hhmm / +hh); seconds may be left out.
 ISO_OFFSET_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 )
 
 # US time-zone letters accepted in RFC 822 dates, as fixed UTC offsets.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewire import tables
-from tidewire.operators import counts, sketches, stories, words
+from tidewire.operators import counts, polls, sketches, stories, trends, words
 from tidewire.plans.sqlparts import DASHBOARD_STOPS, NOT_WS, POLL_TIME, TOKENS, WS
 
 
@@ -52,7 +52,7 @@ FROM headlines WHERE ts IS NOT NULL GROUP BY 1, 2
 
 def timeline(spark: SparkSession, root: str) -> DataFrame:
     """Headlines by minute, in time order."""
-    return count_by_minute(spark, root).orderBy("window_start")
+    return count_by_minute(spark, root).select("window_start", "count").orderBy("window_start")
 
 
 def count_by_source_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -360,3 +360,88 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter words with bounded-memory candidate search and exact counts."""
     return sketches.approx_top_words(_h(spark, root).select("title"))
+
+
+# ---------------------------------------------------------------- what stands out
+
+
+def source_bursts(spark: SparkSession, root: str, multiple: float = 5) -> DataFrame:
+    """Minutes with over `multiple` times the headlines of the source's median minute."""
+    return trends.source_bursts(_h(spark, root), multiple)
+
+
+SOURCE_BURSTS_SQL = """
+WITH m AS (SELECT source, date_trunc('minute', ts) AS window_start, count(*) AS count
+           FROM headlines WHERE ts IS NOT NULL GROUP BY 1, 2),
+     u AS (SELECT source, median(count) AS median_count FROM m GROUP BY source)
+SELECT m.source, window_start, count, median_count
+FROM m JOIN u ON m.source IS NOT DISTINCT FROM u.source WHERE count > 5 * median_count
+"""
+
+
+def rising_words(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """For each poll hour, the k words that rose most over the hour before."""
+    return trends.rising_words(_h(spark, root), k)
+
+
+RISING_WORDS_SQL = f"""
+WITH c AS (SELECT hour, word, count(*) AS count
+           FROM (SELECT date_trunc('hour', {POLL_TIME}) AS hour, unnest({TOKENS}) AS word FROM headlines)
+           WHERE word NOT IN {DASHBOARD_STOPS} GROUP BY hour, word),
+     r AS (SELECT c.hour, c.word, c.count, coalesce(p.count, 0) AS previous, c.count - coalesce(p.count, 0) AS rise
+           FROM c LEFT JOIN c p ON p.word = c.word AND p.hour = c.hour - INTERVAL 1 HOUR)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY rise DESC, word) AS INTEGER) AS rank,
+       word, count, previous, rise
+FROM r WHERE rise > 0 QUALIFY rank <= 15
+"""
+
+
+def distinctive_words(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """For each source, the k words that most set its headlines apart."""
+    return trends.distinctive_words(_h(spark, root), k)
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH w AS (SELECT source, word, count(*) AS a
+           FROM (SELECT source, unnest({TOKENS}) AS word FROM headlines WHERE source IS NOT NULL)
+           WHERE word NOT IN {DASHBOARD_STOPS} GROUP BY source, word),
+     n AS (SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY source) AS c,
+                  sum(a) OVER () - sum(a) OVER (PARTITION BY source) AS d FROM w),
+     s AS (SELECT source, word, a AS count, 2 * (a * ln(a * (c + d) / (c * (a + b)))
+                  + CASE WHEN b = 0 THEN 0 ELSE b * ln(b * (c + d) / (d * (a + b))) END) AS score
+           FROM n WHERE a * d > b * c)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank,
+       word, count, score
+FROM s QUALIFY rank <= 15
+"""
+
+
+def shared_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Headlines that several sources carry, and which had each first."""
+    return trends.shared_headlines(_h(spark, root))
+
+
+# DuckDB lower-cases a dotted capital to plain 'i', full Unicode mapping to 'i' with a combining dot.
+_PLAIN = "regexp_replace(regexp_replace(lower(replace({0}, 'İ', 'i' || chr(775))), '^{1}+|{1}+$', '', 'g'), '{1}+', ' ', 'g')"
+SHARED_HEADLINES_SQL = f"""
+WITH r AS (SELECT {_PLAIN.format("title", WS)} AS title, {_PLAIN.format("source", WS)} AS source, tick FROM headlines
+           WHERE regexp_matches(title, '{NOT_WS}') AND regexp_matches(source, '{NOT_WS}'))
+SELECT title, count(DISTINCT source) AS sources, count(*) AS sightings, min(tick) AS first_tick,
+       arg_min(source, (tick, source)) AS first_source
+FROM r GROUP BY title HAVING count(DISTINCT source) >= 2
+"""
+
+
+def front_page_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each headline stood in its source's feed, so that any past front page can be rebuilt."""
+    return polls.front_page_history(_h(spark, root))
+
+
+FRONT_PAGE_HISTORY_SQL = f"""
+WITH s AS (SELECT DISTINCT source, title, coalesce(url, '') AS url, tick FROM headlines
+           WHERE source IS NOT NULL AND regexp_matches(title, '{NOT_WS}')),
+     n AS (SELECT *, dense_rank() OVER (PARTITION BY source ORDER BY tick)
+                     - row_number() OVER (PARTITION BY source, title, url ORDER BY tick) AS run FROM s)
+SELECT source, title, url, min(tick) AS from_tick, max(tick) AS to_tick, count(*) AS polls
+FROM n GROUP BY source, title, url, run
+"""

@@ -14,7 +14,7 @@ batch scans, the tolerant reader and streams share one set of rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -31,47 +31,44 @@ HEADLINE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
-# Fields read from each line; `ts` is kept as text and parsed by our own rule.
-LINE_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("ts", T.StringType()),
-])
-
 # ISO-8601 with microseconds and a "+00:00" offset, as written to files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 JSON_GLOB = "*.json"
 
 
+def _is_blank(line: Column) -> Column:
+    return F.coalesce(~line.rlike(r"(?U)[^\s\x{1c}-\x{1f}]"), F.lit(True))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add `kind` ('blank', 'invalid', 'record'), the parsed fields and `ts_text`."""
-    text = F.col("line")
-    trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    # Read as the only element of a list, a line with anything after its object is malformed or has two elements.
-    listed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(LINE_SCHEMA),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-    blank = ~text.rlike(r"(?U)[^\s\x{1c}-\x{1f}]")
-    looks_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_record = looks_object & F.col("_p").isNotNull()
-    kind = F.when(blank | text.isNull(), "blank").when(is_record, "record").otherwise("invalid")
-    out = lines.withColumn("_p", parsed).withColumn("kind", kind)
-    rec = F.col("kind") == "record"
-    return out.select(
-        *[c for c in lines.columns],
-        "kind",
-        *[F.when(rec, F.col(f"_p.{c}")).alias(c) for c in ("source", "title", "url")],
-        F.when(rec, parse_iso_offset(F.col("_p.ts"))).alias("ts"),
-        F.when(rec, F.col("_p.ts")).alias("ts_text"),
-    )
+    """Add `kind` ('blank', 'invalid', 'record'), the fields that are strings, and `ts`.
+
+    Of a name that an object repeats, the last value counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    trimmed = F.regexp_replace("line", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    # The parser stops after one value. In a list with the line's own checksum behind it, a line with
+    # anything after its object is malformed, or doesn't have the checksum in second place.
+    seal = F.xxhash64("line")
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_variant_get("_v", "$[1]", "bigint") == seal
+    is_record = trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(sealed, F.lit(False))
+    kind = F.when(_is_blank(F.col("line")), "blank").when(is_record, "record").otherwise("invalid")
+
+    def text(name: str) -> Column:
+        value = F.try_variant_get("_v", f"$[0].{name}", "variant")
+        return F.when((F.col("kind") == "record") & (F.schema_of_variant(value) == "STRING"),
+                      F.try_variant_get("_v", f"$[0].{name}", "string"))
+
+    return lines.withColumn("_v", listed).withColumn("kind", kind).select(
+        *lines.columns, "kind", *[text(c).alias(c) for c in ("source", "title", "url")],
+        parse_iso_offset(text("ts")).alias("ts"))
 
 
 def scan_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the plain scan: one per non-blank line, all-null for unreadable lines."""
-    c = classify_lines(lines)
-    return c.where(F.col("kind") != "blank").select(*keep, *RECORD_COLUMNS)
+    return classify_lines(lines.where(~_is_blank(F.col("line")))).select(*keep, *RECORD_COLUMNS)
 
 
 def tolerant_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
