@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -51,6 +52,22 @@ def test_scan_and_tolerant(spark):
     assert nulls not in tolerant and sum(tolerant.values()) == 4
 
 
+def test_lines_that_only_look_like_one_object(spark):
+    seconds = "2024-01-01T00:00:10+00:00"
+    # Made-up lines: text behind an object, two objects, fields that aren't strings, and times of several forms.
+    lines = {
+        '{"title":"x"}],[{"title":"y"}': None, '{"title":"x"} {"title":"y"}': None, '{"title":"x"},{"title":"y"}': None,
+        '{"title":"x"}],"w":[{"title":"y"}': None, '{"title":"x"},"b":{"c":2}': None, '{"title":"x"}}': None,
+        '{"title":5,"source":["a"],"url":{"b":1}}': (None, None, None, None), '{"title":"5","title":"6"}': (None, "6", None, None),
+        ' {"title":"{\\"title\\":1}","ts":"2024-01-01T00:00+00:00"} ': (None, '{"title":1}', None, seconds.replace(":10+", ":00+")),
+        '{"ts":"2024-01-01T00:00:10"}': (None,) * 4, '{"ts":20240101}': (None,) * 4, "{}": (None,) * 4,
+    }
+    for line, want in lines.items():
+        base = _folder({"batch_1.json": [line]})
+        assert list(_rows(jsonl.jsonl_scan_tolerant(spark, base))) == ([want] if want else []), line
+        assert list(_rows(jsonl.jsonl_scan(spark, base))) == [want or (None,) * 4], line
+
+
 def test_tolerant_missing_folder(spark):
     df = jsonl.jsonl_scan_tolerant(spark, os.path.join(tempfile.mkdtemp(), "absent"))
     assert df.columns == ["source", "title", "url", "ts"] and df.count() == 0
@@ -101,18 +118,26 @@ def test_quarantine_report(spark):
     assert got["f.json.tmp"].temp and not got["f.json"].temp
 
 
-def test_compaction_keeps_every_record(spark):
-    base = _folder({f"batch_{i}.json": DIRTY for i in range(5)})
+def test_compaction_again_and_again(spark):
+    base = _folder({f"batch_{i}.json": DIRTY for i in range(5)} | {"batch_1.json.tmp": DIRTY})
     dest = os.path.join(tempfile.mkdtemp(), "compacted")
+    original = _rows(jsonl.jsonl_scan(spark, base))
+    assert _rows(compaction.current_scan(spark, base, dest)) == original
     assert compaction.compact(spark, base, dest, target_bytes=1 << 20) == 5
     assert compaction.compact(spark, base, dest) == 0
-    assert _rows(compaction.compacted_scan(spark, dest)) == _rows(jsonl.jsonl_scan(spark, base))
+    run, = [os.path.join(dest, d, "data") for d in os.listdir(dest)]
+    assert len([f for f in os.listdir(run) if f.endswith(".json")]) == 1
+    assert _rows(jsonl.jsonl_scan(spark, run)) == original
     with open(os.path.join(base, "batch_9.json"), "w", encoding="utf-8") as fh:  # comes after the compaction
         fh.write(DIRTY[0] + "\n")
-    assert _rows(compaction.current_scan(spark, base, dest)) == _rows(jsonl.jsonl_scan(spark, base))
-    runs = [d for d in os.listdir(dest) if d.startswith("run-")]
-    assert len(runs) == 1
-    assert len([f for f in os.listdir(os.path.join(dest, runs[0], "data")) if f.endswith(".txt")]) == 1
+    both = original + _rows(jsonl.jsonl_scan(spark, os.path.join(base, "batch_9.json")))
+    # A compacted original can go, and one that was stopped before its marker has no part in anything.
+    os.remove(os.path.join(base, "batch_3.json"))
+    shutil.copytree(os.path.dirname(run), os.path.join(dest, "run-9-stopped"), ignore=shutil.ignore_patterns("_COMMITTED", "._*"))
+    assert _rows(compaction.current_scan(spark, base, dest)) == both
+    assert compaction.compact(spark, base, dest) == 1
+    os.remove(os.path.join(base, "batch_9.json"))
+    assert _rows(compaction.current_scan(spark, base, dest)) == both
 
 
 def test_scan_matches_line_table(spark, sf0001):

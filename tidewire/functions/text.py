@@ -37,7 +37,7 @@ TOKEN_PATTERN = "[a-z]{3,}"
 # Python's str.strip()/str.split() white space: Unicode white space plus the
 # information separators U+001C..U+001F. Java's \s with (?U) matches the rest.
 WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_WS_RUN = r"(?U)" + WS_CLASS + "+"
+WS_RUN = r"(?U)" + WS_CLASS + "+"
 _STRIP = r"(?U)^" + WS_CLASS + "+|" + WS_CLASS + "+$"
 
 
@@ -91,7 +91,7 @@ def strip_ws(col: Column) -> Column:
 
 def collapse_ws(col: Column) -> Column:
     """Remove outer Unicode white space and turn each inner run of it into one space."""
-    return F.regexp_replace(strip_ws(col), _WS_RUN, " ")
+    return F.regexp_replace(strip_ws(col), WS_RUN, " ")
 
 
 def is_blank(col: Column) -> Column:
@@ -106,7 +106,7 @@ def truncate_words(text: Column, max_words: int = 80) -> Column:
     joined by single spaces, trailing ',.;:' are removed and '.' appended.
     """
     stripped = strip_ws(text)
-    words = F.filter(F.split(stripped, _WS_RUN), lambda w: w != "")
+    words = F.filter(F.split(stripped, WS_RUN), lambda w: w != "")
     head = F.array_join(F.slice(words, 1, max_words), " ")
     cut = F.concat(F.regexp_replace(head, "[,.;:]+$", ""), F.lit("."))
     return F.when(text.isNull(), F.lit(None).cast("string")).when(

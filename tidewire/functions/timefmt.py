@@ -46,7 +46,8 @@ def poll_epoch_seconds() -> int:
 def parse_iso_offset(text: Column) -> Column:
     """ISO-8601 date-time with offset to a UTC timestamp; anything else is null."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(ISO_OFFSET_PATTERN), F.try_to_timestamp(trimmed))
+    with_seconds = F.regexp_replace(trimmed, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(trimmed.rlike(ISO_OFFSET_PATTERN), F.try_to_timestamp(with_seconds))
 
 
 def parse_rfc822(text: Column) -> Column:

@@ -14,7 +14,7 @@ from tidewire import tables
 from tidewire.operators import counts, replay, words
 from tidewire.operators.summaries import fallback_text
 from tidewire.session import work_dir
-from tidewire.sources import jsonl
+from tidewire.sources import jsonl, minute_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +106,11 @@ def window_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def late_headlines(spark: SparkSession, root: str) -> DataFrame:
     """How many headlines of each minute a two-minute watermark drops."""
     return replay.late_counts(_replayed(spark, root))
+
+
+def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The live table of headlines by minute, completed with late rows and minutes that never closed."""
+    table = work_dir(spark, "minutes")
+    minute_table.publish_live(window_counts(spark, root), table)
+    minute_table.backfill(jsonl_scan(spark, root), table)
+    return minute_table.read_minutes(spark, table)

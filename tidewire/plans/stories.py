@@ -38,6 +38,18 @@ def story_upsert(spark: SparkSession, root: str, n_batches: int = 4) -> DataFram
     return table.stories()
 
 
+def folded_stories(spark: SparkSession, root: str, n_batches: int = 6) -> DataFrame:
+    """The same table, folded after every second merge and at the end."""
+    h = tables.headlines(spark, root).select("source", "title", "url", "ts", "tick")
+    table = StoryTable(spark, work_dir(spark, "stories"))
+    for i, (lo, hi) in enumerate(tick_batches(h, n_batches)):
+        table.merge(h.where(F.col("tick").between(lo, hi)))
+        if i % 2:
+            table.fold()
+    table.fold()
+    return table.stories()
+
+
 STORY_UPSERT_SQL = f"""
 SELECT source, title, coalesce(url, '') AS url, min(tick) AS first_tick, max(tick) AS last_tick,
        count(*) AS sightings, min(ts) AS first_ts

@@ -50,12 +50,18 @@ def committed(spark: SparkSession, table: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
-    """(path, modification time ms) of the files in `folder` ending in `suffix`."""
+    """(path, bytes) of the files in `folder` ending in `suffix`."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isFile() and st.getPath().getName().endswith(suffix):
-            out.append((st.getPath().toString(), int(st.getModificationTime())))
-    return out
+    return [(st.getPath().toString(), int(st.getLen())) for st in fs.listStatus(p)
+            if st.isFile() and st.getPath().getName().endswith(suffix)]
+
+
+def rename_files(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
+    """Change the ending of the files of a run that is not committed yet."""
+    fs, _ = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name, _ in list_files(spark, folder, suffix):
+        if not fs.rename(path(name), path(name.removesuffix(suffix) + new_suffix)):
+            raise OSError(f"cannot rename {name}")

@@ -1,69 +1,55 @@
-"""Compacting many small JSON Lines files into a few large ones.
+"""Compacting many small JSON Lines files into a few large ones, again and again.
 
 Lines are copied verbatim, so every record (unreadable lines included) reads
-back exactly as before. Each compaction writes a new run folder holding the
-compacted files and a manifest of the source files it covers, and commits it
-with a marker written last: readers see either the old files or the whole
-compacted run, never part of it. Source files already covered by a committed
-manifest are skipped, so a rerun adds nothing. Readers of
-`current_scan` no longer open covered files, so their owner can delete them.
+back exactly as before. Each compaction takes the files that no earlier one has
+taken. It writes a new run folder with the compacted files and the names of the
+originals, and commits it with a marker written last: readers see either the
+originals or the whole run, never part of it. One that is stopped halfway is
+invisible, and the next takes the same files.
+
+Files are chosen by name before any is opened, so originals that are compacted can
+be deleted by their owner at any time. One compaction runs at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewire.sources.commits import commit_marker, committed, new_run_dir
-from tidewire.sources.jsonl import JSON_GLOB, scan_lines, scan_rows
+from tidewire.sources.commits import commit_marker, committed, list_files, new_run_dir, rename_files
+from tidewire.sources.jsonl import RECORD_COLUMNS, scan_lines, scan_rows
 
-COMPACT_GLOB = "*.txt"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def covered_files(spark: SparkSession, dest: str) -> DataFrame | None:
-    runs = committed(spark, dest)
-    if not runs:
-        return None
-    return spark.read.schema("file string").parquet(*[f"{r}/_manifest" for r in runs])
-
-
-def uncovered_lines(spark: SparkSession, source: str, dest: str, glob: str = JSON_GLOB) -> DataFrame:
-    """Lines of the files of `source` that no committed run covers."""
-    lines, done = scan_lines(spark, source, glob), covered_files(spark, dest)
-    return lines if done is None else lines.join(done, "file", "left_anti")
+def new_files(spark: SparkSession, source: str, runs: list[str], suffix: str = ".json") -> list[tuple[str, int]]:
+    """(name, bytes) of the files in `source` that none of the compaction `runs` has taken.
 
+    The names already taken stay in Spark; only new ones reach the session.
+    """
+    files = spark.createDataFrame(list_files(spark, source, suffix), "file string, bytes long")
+    if runs:
+        files = files.join(spark.read.schema("file string").parquet(*[f"{r}/_originals" for r in runs]), "file", "left_anti")
+    return [tuple(r) for r in files.collect()]
 
-def compact(spark: SparkSession, source: str, dest: str, glob: str = JSON_GLOB,
-            target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Compact the not-yet-covered files of `source` into one new run under `dest`.
 
-    Returns the number of source files compacted (0 when nothing was left).
-    """
-    lines = uncovered_lines(spark, source, dest, glob).cache()
-    try:
-        stats = lines.agg(F.countDistinct("file").alias("files"),
-                          F.sum(F.length("line") + 1).alias("bytes")).first()
-        if not stats["files"]:
-            return 0
-        n_out = max(1, int(stats["bytes"] // target_bytes) + 1)
+def compact(spark: SparkSession, source: str, dest: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Compact the new files of `source` into one run under `dest`; returns how many there were."""
+    files = new_files(spark, source, committed(spark, dest))
+    if files:
         run = new_run_dir(dest)
-        lines.select("line").repartition(n_out).write.text(f"{run}/data")
-        lines.select("file").distinct().write.parquet(f"{run}/_manifest")
+        parts = sum(size for _, size in files) // target_bytes + 1
+        names = [name for name, _ in files]
+        scan_lines(spark, names).select("line").repartition(parts).write.text(f"{run}/data")
+        rename_files(spark, f"{run}/data", ".txt", ".json")
+        spark.createDataFrame([(n,) for n in names], "file string").write.parquet(f"{run}/_originals")
         commit_marker(spark, run)
-        return int(stats["files"])
-    finally:
-        lines.unpersist()
-
-
-def compacted_scan(spark: SparkSession, dest: str) -> DataFrame:
-    """The plain scan of all committed compacted files."""
-    runs = committed(spark, dest)
-    if not runs:
-        return spark.createDataFrame([], "source string, title string, url string, ts timestamp")
-    return scan_rows(scan_lines(spark, [f"{r}/data" for r in runs], COMPACT_GLOB))
+    return len(files)
 
 
 def current_scan(spark: SparkSession, source: str, dest: str) -> DataFrame:
-    """The plain scan of everything: compacted files, and source files that came since."""
-    return compacted_scan(spark, dest).unionByName(scan_rows(uncovered_lines(spark, source, dest)))
+    """The plain scan of everything: compacted files, and the files that came since."""
+    runs = committed(spark, dest)
+    paths = [f"{r}/data" for r in runs] + [name for name, _ in new_files(spark, source, runs)]
+    if not paths:
+        return spark.createDataFrame([], "source string, title string, url string, ts timestamp").select(*RECORD_COLUMNS)
+    return scan_rows(scan_lines(spark, paths))

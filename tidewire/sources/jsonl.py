@@ -130,13 +130,16 @@ def write_jsonl(df: DataFrame, path: str) -> bool:
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, table: str) -> dict[str, int]:
-    """Land raw lines into a headline table and a quarantine table under `table`.
+    """Land raw lines (file, line_no, line) into a headline table and a quarantine table under `table`.
 
+    Lines of unknown number, as `scan_lines` gives them, land without one.
     Each run writes its rows to a new run folder and commits by writing its
     file ledger last; files already in a committed ledger are skipped, so a
     rerun over the same files adds nothing.
     """
     lines = json_files_only(lines)
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     done = landed_files(spark, table)
     if done is not None:
         lines = lines.join(done, "file", "left_anti")
