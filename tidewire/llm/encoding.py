@@ -110,10 +110,11 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, chunks(text)))
 
 
-def worker_encoder(spec: str) -> TextEncoder:
-    """The encoder of this Python worker, kept from one task to the next with the chunks it knows."""
+def worker_encoder(spec: str, keep: int = 600_000) -> TextEncoder:
+    """The encoder of this Python worker, kept from one task to the next with up to `keep` chunks that it knows."""
     kept = sys.modules.setdefault("tidewire_kept_encoders", types.ModuleType("tidewire_kept_encoders")).__dict__
     if spec not in kept:
         kept.clear()
         kept[spec] = TextEncoder(spec)
+    kept[spec].keep = keep
     return kept[spec]

@@ -104,20 +104,21 @@ class LevelPacker:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = SEQUENCE_TOKENS,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", keep: int = 600_000) -> DataFrame:
     """Pieces of documents, placed in sequences of at most `capacity` tokens.
 
     Each row is a run of one document's ids (little-endian unsigned 32-bit) and
     its place: `offset` within `sequence_id`. A document is its text's ids and
     `end_id`; null or empty text gives the end id alone. Repeated rows are
     packed as often as they occur, null ids stay null, other columns are not
-    read, and an empty table gives no rows.
+    read, and an empty table gives no rows. `keep` bounds the chunks of text whose ids
+    a worker remembers; fewer take less memory and more time.
     """
     spec = tokenizer_json(tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = worker_encoder(spec), LevelPacker(capacity)
+        encoder, packer = worker_encoder(spec, keep), LevelPacker(capacity)
         sequence = TaskContext.get().partitionId() << 33  # as monotonically_increasing_id counts
         rows, held = [], 0
 
