@@ -107,6 +107,51 @@ def test_wrapped_license_notices(spark):
     assert found == {i: label for i, (label, _) in enumerate(rows)}
 
 
+def _licenses(text, notices, threshold=0.9):
+    """Labels by looking at every run of words for every notice."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
+    def runs(n):
+        for start in (i for i, w in enumerate(words) if w in n.words):
+            held = words[start:start + n.span]
+            shared = n.words & set(held)
+            if len(shared) >= n.needed:
+                yield start, start + n.span - 1, len(shared), start + max(map(held.index, shared))
+
+    known = [license_scan.Notice.of(*n, threshold) for n in notices]
+    return {n.label for n in known for start, _, shared, end in runs(n)
+            if not any(s <= start and last >= end and more > shared
+                       for r in known if r.label != n.label and n.resembles(r) for s, last, more, _ in runs(r))}
+
+
+def test_notices_that_resemble_each_other(spark):
+    texts = {
+        "Licensed under the GNU Lesser General Public License, version 2.1": "lgpl",
+        "Licensed under the GNU General Public License, version 2": "gpl",
+        "# This library is free software; you can redistribute it and/or modify\n# it under the terms of the GNU "
+        "Lesser General Public\n# License as published by the Free Software Foundation": "lgpl",
+        "all of us have human rights and some seats are reserved": "",
+        "It was released late, and under pressure the team at MIT lost its license": "",
+        "(c) 2020. All rights reserved. Released under the MIT license": "all-rights-reserved,mit",
+        "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "reserved: all rights": "all-rights-reserved",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["labels"] for r in license_scan.scan(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_notices_against_every_run_of_words(spark):
+    notices = [("ab", "a b c d e"), ("ax", "a x b c d e f"), ("cd", "c d"), ("rep", "e e f g h h")]
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(list("abcdefghx") + ["other"], size=rng.integers(0, 30))) for _ in range(400)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for threshold in (0.8, 1.0):
+        found = {r["doc_id"]: set(filter(None, r["labels"].split(",")))
+                 for r in license_scan.scan(docs, notices, threshold).collect()}
+        assert found == {i: _licenses(t, notices, threshold) for i, t in enumerate(texts)}
+        assert len({frozenset(x) for x in found.values()}) > 4
+
+
 def test_personal_data(spark, odd_docs, no_docs):
     # Invented addresses, numbers and credentials.
     text = ('é a.b@mail.example, 10.0.0.255 1.2.3.256, 4111-1111-1111-1111, 4111 1111 1111 1112, +1 (555) 010-9999; '

@@ -2,17 +2,20 @@ r"""Finding license notices in documents.
 
 Two searches add up. Short license names are found wherever their words stand
 next to each other. Longer notices are found by an exact set-similarity join:
-a block of text matches a notice if it holds at least `threshold` of the
-notice's distinct words, in any order and with anything between. Blocks are runs
-of words that go on across line breaks and overlap by half. A notice therefore
-lies whole within one however its lines are wrapped, even if as many other words
-as the longest notice has stand in between.
+a document holds a notice if a run of its words, a quarter longer than the
+notice at most, has at least `threshold` of the notice's distinct words, in any
+order. Line breaks and punctuation don't count, so notices may be wrapped or
+stand in comments.
 
 The join orders words by how many documents of the corpus hold them, rarest
-first. A block that reaches the threshold must share one of the notice's first
-few words with its own first few (prefix filter), must have enough of the
-notices' words (length filter), and must have enough of them left after the
-shared word (positional filter). The blocks that remain are compared exactly.
+first. A run that reaches the threshold must hold one of the notice's first few
+words in that order (prefix filter), so only the surroundings of such words are
+looked at. They must have enough of the notices' words (length filter), and
+enough of them must come before and after the shared word in the order
+(positional filter). Only what remains is compared word by word.
+
+Many notices differ in a word or two. Where one matches within the run of another,
+the one with more of its words there counts.
 
 Everything runs as Spark SQL functions. Notices are a short list given by the
 caller, so they and the counts of their words are small at any corpus size.
@@ -20,13 +23,15 @@ caller, so they and the counts of their words are small at any corpus size.
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.columns import let, literal_rows, written
+from tidewire.llm.columns import let, written
 from tidewire.tables import read_table
 
 # Names searched as consecutive words, and their labels.
@@ -40,17 +45,34 @@ PHRASES = {
 # Notices searched by their set of words, and their labels.
 NOTICES = (
     ("gpl", "licensed under the gnu general public license version"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
+            "gnu general public license as published by the free software foundation"),
     ("lgpl", "licensed under the gnu lesser general public license version"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the "
+             "gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "licensed under the gnu affero general public license version"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the "
+             "gnu affero general public license as published by the free software foundation"),
     ("apache-2.0", "licensed under the apache license version 2.0"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+            "is hereby granted"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "licensed under cc by nc 4.0"),
+    ("cc-by-nd", "licensed under cc by nd 4.0"),
     ("cc-by-sa", "licensed under cc by sa 4.0"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4.0"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4.0"),
     ("all-rights-reserved", "all rights reserved"),
 )
 
+# What the join knows of each word in a notice's prefix.
+_PREFIXES = ("array<struct<token:string,before:int,label:string,needed:int,span:int,words:array<string>,"
+             "rivals:array<struct<words:array<string>,needed:int,span:int>>,reach:int>>")
+
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -79,75 +101,99 @@ def _notice_words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text)
 
 
-def _needed(words: set[str], threshold: float) -> int:
-    """How many of a notice's distinct words a block must hold."""
-    return math.ceil(threshold * len(words))
-
+@dataclass(frozen=True)
+class Notice:
+    """A notice as the join sees it."""
 
-def _vocabulary(notices) -> list[str]:
-    """Distinct words of the notices."""
-    return sorted({w for _, text in notices for w in _notice_words(text)})
+    label: str
+    words: frozenset[str]
+    needed: int  # how many of the words a run must hold
+    span: int  # how many words a run may have
 
+    @classmethod
+    def of(cls, label: str, text: str, threshold: float) -> Notice:
+        words = _notice_words(text)
+        return cls(label, frozenset(words), math.ceil(threshold * len(set(words))), len(words) + len(words) // 4)
 
-def _blocks(words: Column, length: int) -> Column:
-    """Runs of 2 * length words, each starting `length` after the one before, so any length + 1 words share one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length, F.lit(1)), F.lit(length))
-    return F.transform(starts, lambda at: F.slice(words, at, 2 * length))
+    def resembles(self, other: Notice) -> bool:
+        """Whether text with one of the two may pass for the other."""
+        return len(self.words & other.words) >= min(self.needed, other.needed) - 1
 
 
-def read_documents(docs: DataFrame, notices, threshold: float) -> DataFrame:
-    """One pass over the texts: counts, places of names, and the blocks that may hold a notice."""
-    vocabulary = F.array(*[F.lit(w) for w in _vocabulary(notices)])
+def read_documents(docs: DataFrame, notices: list[Notice]) -> DataFrame:
+    """One pass over the texts: counts, places of names, and where words of the notices stand."""
+    vocabulary = sorted(frozenset().union(*(n.words for n in notices)))
     starts = F.array(*[F.lit(p.split()[0]) for p in PHRASES])
-    length = 2 * max(len(_notice_words(text)) for _, text in notices)
-    of_notice = lambda words: F.array_intersect(words, vocabulary)
-
-    def enough(found: Column) -> Column:
-        """Whether these words can hold any notice."""
-        test = F.lit(False)
-        for words in (set(_notice_words(text)) for _, text in notices):
-            shared = F.array_intersect(found, F.array(*[F.lit(w) for w in sorted(words)]))
-            test = test | (F.size(shared) >= _needed(words, threshold))
-        return test
-
-    blocks = lambda words: F.filter(F.transform(_blocks(words, length), of_notice), enough)
     no_names = F.array().cast("array<struct<at:bigint,label:string>>")
+    place = lambda word, at: F.struct(at.alias("at"), word.alias("word"))
     return docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-        let(words_of(F.coalesce(F.col("text"), F.lit(""))), lambda w: let(of_notice(w), lambda found: F.struct(
-            F.size(w).cast("long").alias("n_words"), found.alias("found"),
+        let(words_of(F.coalesce(F.col("text"), F.lit(""))), lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
             F.when(F.arrays_overlap(w, starts), _named(w)).otherwise(no_names).alias("names"),
-            F.when(enough(found), blocks(w)).otherwise(F.array().cast("array<array<string>>")).alias("blocks"),
-        ))).alias("m")).select("row", "doc_id", "m.*")
+            F.filter(F.transform(w, place), lambda x: x["word"].isin(vocabulary)).alias("found"),
+        )).alias("m")).select("row", "doc_id", "m.*")
+
+
+def _runs(around: Column, notice: Column | DataFrame) -> Column:
+    """Runs of words that begin with a word of the notice and hold enough of its distinct words, as structs.
+
+    `start` and `last` bound the run, `shared` counts those words, and the last of them to come up stands at `end`.
+    """
+    own = F.filter(around, lambda x: F.array_contains(notice["words"], x["word"]))
+
+    def run(held: Column) -> Column:
+        words = F.transform(held, lambda x: x["word"])
+        at = lambda word: F.get(held, F.array_position(words, word).cast("int") - 1)["at"]
+        return let(F.array_distinct(words), lambda distinct: F.when(F.size(distinct) >= notice["needed"], F.struct(
+            held[0]["at"].alias("start"), (held[0]["at"] + notice["span"] - 1).alias("last"),
+            F.size(distinct).alias("shared"), F.array_max(F.transform(distinct, at)).alias("end"))))
+
+    held = lambda s: F.filter(own, lambda x: (x["at"] >= s["at"]) & (x["at"] < s["at"] + notice["span"]))
+    return F.array_compact(F.transform(own, lambda s: let(held(s), run)))
 
 
-def join_notices(read: DataFrame, notices, threshold: float) -> DataFrame:
-    """(row, label, containment) for each notice found in a document."""
-    spark = read.sparkSession
-    counts = {r["word"]: r["count"] for r in read.select(F.explode("found").alias("word")).groupBy("word").count()
-              .collect()}  # at most one row for each word of the notices
-    order = {w: i for i, w in enumerate(sorted(_vocabulary(notices), key=lambda w: (counts.get(w, 0), w)))}
+def candidates(read: DataFrame, notices: list[Notice]) -> DataFrame:
+    """Places that may hold a notice, by the prefix, length and positional filters, with the words around them."""
+    counts = {r["word"]: r["count"] for r in read.select(
+        F.explode(F.array_distinct(F.transform("found", lambda x: x["word"]))).alias("word")).groupBy("word").count()
+        .collect()}  # at most one row for each word of the notices
+    order = sorted(frozenset().union(*(n.words for n in notices)), key=lambda w: (counts.get(w, 0), w))
     prefixes = []
-    for notice, (label, text) in enumerate(notices):
-        places = sorted(order[w] for w in set(_notice_words(text)))
-        needed = _needed(set(_notice_words(text)), threshold)
-        for i, place in enumerate(places[:len(places) - needed + 1]):
-            prefixes.append({"token": place, "notice": notice, "label": label, "needed": needed,
-                             "words": places, "words_left": len(places) - i})
-    rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    blocks = read.select("row", F.explode("blocks").alias("found")).select(
-        "row", F.sort_array(F.transform("found", lambda w: F.element_at(rank, w))).alias("tokens"))
-    tokens = blocks.select("row", "tokens", F.posexplode("tokens").alias("i", "token"))
-    small = F.broadcast(literal_rows(spark, [
-        {**p, "words": F.array(*[F.lit(w) for w in p["words"]])} for p in prefixes]))
-    size = F.size("tokens")
-    pairs = tokens.join(small, "token").where(
-        (size >= F.col("needed")) & (F.col("i") <= size - F.col("needed"))
-        & (F.least(size - F.col("i"), F.col("words_left")) + F.least(F.col("i"), F.size("words") - F.col("words_left"))
-           >= F.col("needed")))
-    shared = F.size(F.array_intersect("tokens", "words"))
-    return pairs.withColumn("shared", shared).where(F.col("shared") >= F.col("needed")).groupBy("row", "label").agg(
-        F.max(F.col("shared") / F.size("words")).alias("containment"))
+    for notice in notices:
+        words = sorted(notice.words, key=order.index)
+        rivals = [n for n in notices if n.label != notice.label and notice.resembles(n)]
+        prefixes += [{
+            "token": word, "before": i, "label": notice.label, "needed": notice.needed, "span": notice.span, "words": words,
+            "rivals": [{"words": sorted(n.words), "needed": n.needed, "span": n.span} for n in rivals],
+            "reach": notice.span + max((n.span for n in rivals), default=0),
+        } for i, word in enumerate(words[:len(words) - notice.needed + 1])]
+    small = read.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(prefixes)), _PREFIXES)))
+    places = read.select("row", "found", F.posexplode("found").alias("i", "place")).select(
+        "row", "found", "i", F.col("place.at").alias("at"), F.col("place.word").alias("token"))
+    places = places.where(F.col("token").isin(sorted({p["token"] for p in prefixes})))
+    around = F.filter(F.slice("found", F.greatest(F.col("i") + 2 - F.col("reach"), F.lit(1)), 2 * F.col("reach")),
+                      lambda x: F.abs(x["at"] - F.col("at")) < F.col("reach"))
+    pairs = places.join(F.broadcast(small), "token").select("row", "at", *small.columns, around.alias("around"))
+    near = F.array_distinct(F.transform(F.filter("around", lambda x: F.abs(x["at"] - F.col("at")) < F.col("span")),
+                                        lambda x: x["word"]))
+    ranks = F.array(*map(F.lit, order))
+    earlier = F.size(F.filter("near", lambda w: F.array_position(ranks, w) < F.array_position(ranks, F.col("token"))))
+    most = F.least(earlier, "before") + F.least(F.size("near") - earlier, F.size("words") - F.col("before"))
+    return pairs.withColumn("near", near).where(F.size("near") >= F.col("needed")).where(most >= F.col("needed")).drop("near")
+
+
+def join_notices(read: DataFrame, notices: list[Notice]) -> DataFrame:
+    """(row, label, containment) for the places where a document holds a notice."""
+    pairs = candidates(read, notices)
+    runs = F.filter(_runs(F.col("around"), pairs), lambda x: (x["start"] <= F.col("at")) & (x["last"] >= F.col("at")))
+    found = pairs.withColumn("runs", runs).where(F.size("runs") > 0)
+    rivals = F.flatten(F.transform("rivals", lambda n: _runs(F.col("around"), n)))
+    outdone = lambda x, others: F.exists(others, lambda o: (
+        (o["start"] <= x["start"]) & (o["last"] >= x["end"]) & (o["shared"] > x["shared"])))
+    best = let(rivals, lambda others: F.array_max(F.transform(
+        F.filter("runs", lambda x: ~outdone(x, others)), lambda x: x["shared"])))
+    return found.select("row", "label", (best / F.size("words")).alias("containment")).where("containment is not null")
 
 
 def scan(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> DataFrame:
@@ -158,8 +204,9 @@ def scan(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> DataFrame:
     a name stands, else the best share of a notice's words. Null texts count as
     empty. Repeated rows are scanned each by itself, and an empty table gives no rows.
     """
-    read = written(read_documents(docs, notices, threshold), "license-blocks")
-    found = join_notices(read, notices, threshold).groupBy("row").agg(
+    known = [Notice.of(label, text, threshold) for label, text in notices]
+    read = written(read_documents(docs, known), "license-words")
+    found = join_notices(read, known).groupBy("row").agg(
         F.collect_set("label").alias("notices"), F.max("containment").alias("containment"))
     names = F.array_distinct(F.transform("names", lambda x: x["label"]))
     none = F.array().cast("array<string>")
