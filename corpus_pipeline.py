@@ -72,7 +72,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     # Workers still hold some memory of the stages before, so they remember fewer chunks than by default.
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=400_000)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=100_000)
 
 
 STAGES = [
