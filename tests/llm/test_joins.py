@@ -52,6 +52,15 @@ def test_ngram_groups(spark, odd_docs, no_docs, monkeypatch):
     assert ngram_join.group_similar(no_docs).count() == 0
 
 
+def test_only_repeated_ngrams_are_kept(spark):
+    """However many n-grams there are, those of one document only are told from the others."""
+    unlike = [(i, " ".join(f"w{i}x{k}" for k in range(3000))) for i in range(100)]
+    docs = spark.createDataFrame(unlike + [(200, unlike[7][1] + " end")], "doc_id long, text string")
+    got = ngram_join.repeated_grams(docs, 4, 85).collect()
+    assert {(r["doc_id"], r["times"]) for r in got} == {(7, 2), (200, 2)}
+    assert 700 < len({r["gram"] for r in got}) < 1100 and len(got) == 2 * len({r["gram"] for r in got})
+
+
 def test_sets_are_filtered_before_they_move(spark):
     sets, wanted = spark.range(-500, 20_000).toDF("node"), spark.range(-500, 20_000, 100).toDF("node")
     kept = {r["node"] for r in ngram_join.may_be_in(sets, "node", wanted).where("maybe").collect()}

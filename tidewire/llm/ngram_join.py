@@ -4,22 +4,24 @@ Two documents are linked if the Jaccard similarity of their n-gram sets reaches
 the threshold. All sets are ordered alike, rarest n-gram first, so a linked pair
 must share n-grams among the first few of both sets (its prefixes):
 
-1. N-grams are counted over the whole corpus, each as a few bytes in a bucket of
-   its hash. A table of fixed size keeps how often the repeated ones occur.
-2. Every document picks its prefix by that table. N-grams that occur nowhere else
-   cannot be shared and are left out, which is nearly all of them. Documents that
-   share one of the others form clusters; no link crosses two clusters.
+1. Every document deals out the n-grams with the smallest hashes, twice as many as
+   its prefix needs, to tasks that count each in how many documents it occurs.
+2. Those that occur nowhere else cannot be shared and are left out, which is nearly
+   all of them. Of the others, every document leaves out the most frequent ones that
+   its prefix can spare. Documents of like size that share one of the rest form clusters;
+   no link crosses two clusters.
 3. The sets of a cluster meet in one task, or in several that take pairs of parts
    of it if it is large. There an adaptive join finds the links: each document
    lengthens its prefix by l - 1 n-grams where that costs less, and only documents
    that share l of them are compared. Pairs that are connected already are skipped.
 
-The table's size affects only how many documents are compared, never the result.
+All counts stay spread over the tasks, so nothing here is bound to a size of corpus.
 Documents with equal sets count as one throughout, so copies are never paired.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -33,8 +35,8 @@ from tidewire.llm.components import components
 from tidewire.llm.shingles import mix, shingle_sets
 from tidewire.tables import read_table
 
-TABLE_BITS = 25  # entries of the table of repeated n-grams, as a power of two; a byte each
-SEGMENTS = 2 ** 10  # parts of the table, and buckets of the count
+BUCKETS = 2 ** 10  # groups of n-grams, by hash, that are counted one at a time
+DEALT_AT_ONCE = 2_000_000  # n-grams that a task holds before it deals them out
 CLUSTER_PART = 4000  # sets that a task joins at once, at most twice as many
 MOST_SHARED = 4  # largest l
 NO_ID = -(2 ** 63)  # stands for a missing doc_id
@@ -51,81 +53,88 @@ def _fingerprint(grams: np.ndarray) -> tuple[int, int]:
                  for k in (1, 2))
 
 
-def count_repeated(docs: DataFrame, n: int) -> np.ndarray:
-    """Table of one byte for each slot of hashes: 0 if no n-gram there occurs in two documents,
-    else 1 + log2 of the most frequent one's number of documents."""
-    slots = 2 ** TABLE_BITS // SEGMENTS
+def _prefix(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The n-grams that a prefix is chosen from, and how many of them it can spare.
+
+    All sets are ordered alike: n-grams with a hash below a limit by their frequency, then the others by hash.
+    """
+    needed = len(grams) - _needed(len(grams), percent) + 1 if len(grams) else 0
+    limit = np.uint64(min(2 * (100 - percent), 99) * (2 ** 64 // 100))
+    counted = int(np.searchsorted(grams, limit))
+    return grams[:max(counted, needed)], max(counted - needed, 0)
+
+
+def repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(doc_id, gram, times) for the n-grams that prefixes are chosen from and that occur in several documents."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Of a hash, the top bits are the bucket and the next 32 are kept.
-        def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-            grams = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
-            cuts = np.searchsorted(grams, np.arange(1, SEGMENTS, dtype=np.uint64) << np.uint64(54))
-            parts = np.split((grams >> np.uint64(22)).astype("<u4"), cuts)
+        # Of a hash, the lowest bits are the bucket and the upper half is kept.
+        def packed(ids: list[int], held: list[np.ndarray]) -> pa.RecordBatch:
+            grams = np.concatenate(held)
+            bucket = (grams % np.uint64(BUCKETS)).astype(np.uint16)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(1, BUCKETS, dtype=np.uint16))
+            keys = np.split((grams >> np.uint64(32)).astype("<u4")[order], cuts)
+            owners = np.split(np.repeat(np.array(ids, "<i8"), [len(h) for h in held])[order], cuts)
+            # Ids go byte by byte, first the lowest bytes of all: the upper ones are much alike and compress well.
             return pa.RecordBatch.from_arrays(
-                [pa.array(range(SEGMENTS), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                ["segment", "keys"])
+                [pa.array(range(BUCKETS), pa.int32()), pa.array([k.tobytes() for k in keys], pa.binary()),
+                 pa.array([o.view(np.uint8).reshape(-1, 8).T.tobytes() for o in owners], pa.binary())],
+                ["bucket", "keys", "owners"])
 
-        held, size = [], 0
-        for batch in batches:
-            for grams in shingle_sets(batch.column(0), n):
-                held.append(grams)
-                size += len(grams)
-                if size > 4_000_000:
-                    yield packed(held)
-                    held, size = [], 0
-        yield packed(held)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = defaultdict(list)
+        ids, held, size = [], [], 0
         for batch in batches:
-            for segment, keys in zip(batch.column(0).to_pylist(), batch.column(1)):
-                segments[segment].append(keys.as_py())
-        for segment in list(segments):
-            keys = np.sort(np.frombuffer(b"".join(segments.pop(segment)), "<u4"))
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-            times = np.diff(np.append(first, len(keys)))
-            again = times > 1
-            table = np.zeros(slots, np.uint8)
-            np.maximum.at(table, (keys[first[again]] >> np.uint32(32 - (TABLE_BITS - 10))).astype(int),
-                          (1 + np.log2(times[again])).astype(np.uint8))
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([table.tobytes()])],
-                                             ["segment", "part"])
-
-    dealt = docs.select("text").mapInArrow(deal, "segment long, keys binary")
-    rows = dealt.repartition("segment").mapInArrow(count, "segment long, part binary").collect()
-    table = np.zeros((SEGMENTS, slots), np.uint8)
-    for r in rows:
-        table[r["segment"]] = np.frombuffer(r["part"], np.uint8)
-    return table.ravel()
-
-
-def read_sets(docs: DataFrame, table: np.ndarray, n: int, percent: int) -> DataFrame:
-    """For each document: size and fingerprint of its set, and the repeated n-grams of its prefix.
-
-    Only sets with such n-grams can have a partner, and only they are kept (as packed hashes).
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # 2 ** TABLE_BITS bytes at any corpus size
+            for doc_id, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), n)):
+                ids.append(doc_id)
+                held.append(_prefix(grams, percent)[0].copy())
+                size += len(held[-1])
+                if size > DEALT_AT_ONCE:
+                    yield packed(ids, held)
+                    ids, held, size = [], [], 0
+        if held:
+            yield packed(ids, held)
+
+    def count(group: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(k.as_py(), "<u4") for k in group["keys"]])
+        owners = np.concatenate([np.frombuffer(o.as_py(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+                                 for o in group["owners"]])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+        times = np.diff(np.append(first, len(keys)))
+        times = np.repeat(times, times)
+        again = times > 1
+        grams = (keys[again].astype(np.int64) << 10) + group["bucket"][0].as_py()
+        return pa.table({"doc_id": owners[order[again]], "gram": grams, "times": times[again].astype(np.int64)})
+
+    dealt = docs.select("doc_id", "text").mapInArrow(deal, "bucket int, keys binary, owners binary")
+    return dealt.groupBy("bucket").applyInArrow(count, "doc_id long, gram long, times long")
+
+
+def read_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """For each document: size and fingerprint of its set, and how many n-grams its prefix can spare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = shared.value
         for batch in batches:
-            sizes, prints, prefixes, sets = [], [], [], []
-            for grams in shingle_sets(batch.column(1), n):
-                size = len(grams)
-                often = times[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-                prefix = np.argsort(often, kind="stable")[:size - _needed(size, percent) + 1]  # ties by hash
-                sizes.append(size)
-                prints.append(_fingerprint(grams))
-                prefixes.append(grams[prefix[often[prefix] > 0]].view(np.int64))
-                sets.append(grams.tobytes() if len(prefixes[-1]) else None)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                pa.array([p[1] for p in prints], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "print1", "print2", "prefix", "grams"])
+            rows = [(len(grams), *_fingerprint(grams), _prefix(grams, percent)[1])
+                    for grams in shingle_sets(batch.column(1), n)]
+            columns = np.array(rows, np.int64).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c) for c in columns]],
+                                             ["doc_id", "n_shingles", "print1", "print2", "spare"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, print1 long, print2 long, prefix array<long>, grams binary")
+        run, "doc_id long, n_shingles long, print1 long, print2 long, spare long")
+
+
+def whole_sets(docs: DataFrame, n: int) -> DataFrame:
+    """(node, grams): each document's set, as packed hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [grams.tobytes() for grams in shingle_sets(batch.column(1), n)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "grams"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "node long, grams binary")
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -187,14 +196,22 @@ def group_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     not read; an empty table gives no rows.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    read = written(read_sets(docs, count_repeated(docs, n), n, percent), "ngram-prefixes")
+    read = written(read_sets(docs, n, percent), "ngram-sizes")
     same = ["n_shingles", "print1", "print2"]
-    named = written(read.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("first"), F.first("prefix").alias("prefix")), "ngram-classes")
-    # One row for each set and repeated n-gram of its prefix; sets with one in common belong together.
-    tokens = named.select("first", F.explode("prefix").alias("gram"))
-    heads = tokens.groupBy("gram").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
-    clusters = written(components(tokens.join(heads, "gram").where("first > head").select(
+    named = read.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.min("spare").alias("spare"))
+    # Linked sets are in the same class of sizes or in neighbouring ones, so each belongs to its own and the next.
+    level = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-4))
+    # Rows that share a doc_id spare no more than each of them can.
+    spare = named.groupBy("first").agg(
+        F.min("spare").cast("int").alias("spare"), F.array_distinct(F.flatten(F.collect_set(F.array(level, level + 1)))).alias("levels"))
+    ranked = repeated_grams(docs, n, percent).groupBy(F.col("doc_id").alias("first")).agg(
+        F.sort_array(F.collect_list(F.struct("times", "gram")), asc=False).alias("grams"))
+    # Sets of like size with a repeated n-gram of their prefixes in common belong together.
+    tokens = written(ranked.join(spare, "first").where(F.size("grams") > F.col("spare")).select(
+        "first", "levels", F.explode(F.slice("grams", F.col("spare") + 1, F.size("grams"))["gram"]).alias("gram")), "ngram-prefixes")
+    tokens = tokens.select("first", "gram", F.explode("levels").alias("level"))
+    heads = tokens.groupBy("gram", "level").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
+    clusters = written(components(tokens.join(heads, ["gram", "level"]).where("first > head").select(
         F.col("first").alias("a"), F.col("head").alias("b"))), "ngram-clusters")
     parts = F.ceil(F.col("size") / CLUSTER_PART).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -210,8 +227,8 @@ def group_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    sets = read.where("grams is not null").select(F.col("doc_id").alias("node"), "grams")
-    links = tasks.join(may_be_in(sets, "node", clusters).where("maybe"), "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
+    sets = whole_sets(may_be_in(docs, "doc_id", clusters.select(F.col("node").alias("doc_id"))).where("maybe"), n)
+    links = tasks.join(sets, "node").groupBy("component", "i", "j").applyInArrow(link, "a long, b long")
     equal = read.join(named.select(*same, "first"), same).where("doc_id > first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(written(links.unionByName(equal), "ngram-links"))
