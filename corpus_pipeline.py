@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm import language_id, ngram_join, packing, personal_data, quality_rules
@@ -38,8 +39,10 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     trained = language_id.train(docs, with_noise=True)
     if trained is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(_whole(docs), trained, carry=("doc",))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = language_id.identify(docs.withColumn("doc", others), trained, carry=("text", "doc"))
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(
+        *["text" if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,13 +51,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return judged.where("kept").select("doc.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document in `doc` with its own number in `row`, which is the same each time the rows are read.
+
+    The number is that of the row's file and its place there, so a table in files needs no copy.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    try:
+        rows = docs.select(*place, F.struct("*").alias("doc"))
+    except AnalysisException:  # not a table in files
+        rows = written(docs, "keyed-rows").select(*place, F.struct("*").alias("doc"))
+    files = rows.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).alias("number"))
+    return rows.join(F.broadcast(files), "file").select(
+        (F.shiftleft(F.col("number").cast("long"), 40) + F.col("place")).alias("row"), "doc")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group, the document with the smallest id stays; one without an id only if none has any.
 
     Repeated rows are copies of each other. Texts without a word are copies of nothing.
     """
-    # Ids may be missing or repeated, so each row gets a key, written to be the same each time it is read.
-    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-rows")
+    rows = _keyed(docs)  # ids may be missing or repeated
     texts = rows.select(F.col("row").alias("doc_id"), "doc.text")
     groups = ngram_join.group_similar(texts, DUPLICATE_WORDS, DUPLICATE_PERCENT).select(F.col("doc_id").alias("row"), "component_id")
     ids = groups.join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")

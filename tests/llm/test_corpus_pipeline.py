@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidewire.llm.columns import written
 from tidewire.tables import read_table
 
 
@@ -26,6 +27,23 @@ def test_rows_without_own_id(spark, sf0001):
     assert kept(corpus_pipeline.known_language) == [*copies, (0, "Three short words")]
 
 
+def test_near_copies_are_found_without_copying_the_texts(spark, sf001, monkeypatch):
+    docs = read_table(spark, sf001, "documents")
+    names = []
+    monkeypatch.setattr(corpus_pipeline, "written", lambda df, name: names.append(name) or written(df, name))
+    kept = corpus_pipeline.without_near_copies(spark, docs, sf001)
+    assert names == ["near-copies"]
+    assert kept.count() == kept.select("doc_id").distinct().count() < docs.count()
+
+
+def test_texts_are_sent_once_to_find_their_language(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(500)
+    kept = corpus_pipeline.known_language(spark, docs, sf001)
+    assert kept.schema.simpleString() == docs.schema.simpleString() and kept.exceptAll(docs).count() == 0
+    sent = kept._jdf.queryExecution().analyzed().toString().split("MapInArrow")[1].split("Project [")[1].split("]")[0]
+    assert sent.count("text#") == 1
+
+
 def test_gibberish_goes_and_language_stays(spark, sf001):
     rng = random.Random(2)
     docs = read_table(spark, sf001, "documents")

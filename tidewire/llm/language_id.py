@@ -219,12 +219,13 @@ def identify(docs: DataFrame, trained: tuple[list[str], ByteGRU] | None, keep: i
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([languages[b] if t[-1] else UNDETERMINED for t, b in zip(totals, best)],
                                           pa.string()),
-                pa.array(np.clip(score, 0, 1), pa.float64()), *batch.columns[2:]],
+                pa.array(np.clip(score, 0, 1), pa.float64()), *map(batch.column, carry)],
                 ["doc_id", "lang_pred", "score", *carry])
 
-    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
+    # Texts are the bulk of a batch, so they are sent once even if they are handed on.
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c for c in carry if c != "text"])
     schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
-    return read.mapInArrow(run, StructType(schema.fields + read.schema.fields[2:]))
+    return read.mapInArrow(run, StructType(schema.fields + [read.schema[c] for c in carry]))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
