@@ -21,13 +21,22 @@ from tidewire.functions.text import title_tokens, without_stop_words
 from tidewire.sources.jsonl import classify_lines
 
 
+def arrivals(lines: DataFrame) -> DataFrame:
+    """What `replay_rows` needs of raw lines `(file, mtime, line)`."""
+    return classify_lines(lines.select("file", "mtime", "line")).select("file", "mtime", "source", "title", "ts")
+
+
 def replay(lines: DataFrame, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
+    """`replay_rows` of raw lines `(file, mtime, line)`."""
+    return replay_rows(arrivals(lines), size, delay)
+
+
+def replay_rows(rows: DataFrame, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
     """Dated headlines with their window, and whether it is `closed` and they are `late`.
 
-    `lines` are raw lines `(file, mtime, line)`; files with equal times count in the
-    order of their names.
+    `rows` come from `arrivals` and are read twice, so large ones are best kept as a
+    table first. Files with equal times count in the order of their names.
     """
-    rows = classify_lines(lines.select("file", "mtime", "line"))
     arrival = Window.orderBy("mtime", "file")
 
     def watermark(last: int) -> Column:

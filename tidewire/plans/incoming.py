@@ -83,9 +83,16 @@ def jsonl_sink(spark: SparkSession, root: str) -> DataFrame:
     return jsonl.jsonl_scan(spark, folder)
 
 
-def _replayed(spark: SparkSession, root: str, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
+def _arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed lines with their file, kept as a table: parsing costs far more than reading them again."""
     lines = tables.headline_lines(spark, root).withColumnRenamed("file_mtime", "mtime")
-    return replay.replay(jsonl.json_files_only(lines), size, delay)
+    rows, path = replay.arrivals(jsonl.json_files_only(lines)), work_dir(spark, "arrivals")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _replayed(spark: SparkSession, root: str, size: str = "1 minute", delay: str = "2 minutes") -> DataFrame:
+    return replay.replay_rows(_arrivals(spark, root), size, delay)
 
 
 def window_counts(spark: SparkSession, root: str) -> DataFrame:
