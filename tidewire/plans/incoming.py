@@ -117,7 +117,7 @@ def late_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
     """The live table of headlines by minute, completed with late rows and minutes that never closed."""
-    table = work_dir(spark, "minutes")
-    minute_table.publish_live(window_counts(spark, root), table)
-    minute_table.backfill(jsonl_scan(spark, root), table)
+    table, rows = work_dir(spark, "minutes"), _arrivals(spark, root)
+    minute_table.publish_live(replay.closed_window_counts(replay.replay_rows(rows)), table)
+    minute_table.backfill(rows, table)
     return minute_table.read_minutes(spark, table)
