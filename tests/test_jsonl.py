@@ -153,3 +153,10 @@ def test_what_counts_as_one_object(spark):
              "[1]": "invalid", "null": "invalid", "{}": "record", " \t": "blank"}
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     assert {r["line"]: r["kind"] for r in jsonl.classify_lines(df).collect()} == lines
+
+
+def test_a_line_is_parsed_once_whatever_is_filtered(spark):
+    lines = spark.range(3).selectExpr("'f.json' file", """concat('{"source": "a", "title": "t', id, '"}') line""")
+    rows = jsonl.scan_rows(lines).where("source is not null and title is not null")
+    assert rows.count() == 3
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
