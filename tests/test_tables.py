@@ -43,6 +43,20 @@ def test_folding_changes_no_row(spark, headlines, tmp_path):
     assert _rows(table.stories()) == _rows(stories.stories_of(headlines))
 
 
+def test_folding_the_newest_runs_leaves_large_ones(spark, headlines, tmp_path):
+    table = StoryTable(spark, str(tmp_path / "stories"))
+    many = spark.range(5000).selectExpr("'c' source", "concat('story ', uuid()) title", "'' url", "timestamp'2025-03-03' ts", "id % 9 tick")
+    many = many.localCheckpoint()
+    for batch, part in enumerate([many, headlines.where("tick < 9"), headlines.where("tick >= 9")]):
+        assert table.merge_batch(part, batch)
+    large = table._runs()[0].rsplit("/", 1)[1]
+    assert table.fold(newest=True) and table._runs()[0].endswith(large) and len(table._runs()) == 2
+    assert not table.merge_batch(headlines, 2) and table.merge_batch(headlines.limit(0), 3)
+    want = _rows(stories.stories_of(headlines.unionByName(many)))
+    assert _rows(table.stories()) == want
+    assert table.fold() and len(table._runs()) == 1 and _rows(table.stories()) == want
+
+
 def test_backfill_completes_live_minutes(spark, headlines, tmp_path):
     table, seen = str(tmp_path / "minutes"), headlines.where("tick < 9")
     live = minute_table.count_by_minute(seen).where("minute(window_start) < 3")
